@@ -163,12 +163,34 @@ def _part_ok(x: F.Column) -> F.Column:
     return x.isNull() | (x == "*") | (n.isNotNull() & (n <= MAX_PART))
 
 
-def _cargo(term: F.Column):
-    g = lambda i: F.nullif(F.regexp_extract(term, CARGO_TERM, i), F.lit(""))
-    op, M, m, p = g(1), g(2), g(3), g(4)
-    matched = term.rlike(CARGO_TERM)
-    wild = (M == "*") | F.coalesce(m == "*", F.lit(False)) | F.coalesce(p == "*", F.lit(False))
-    nM, nm, npt = _num(M), F.coalesce(_num(m), F.lit(0)), F.coalesce(_num(p), F.lit(0))
+def _star(c: F.Column) -> F.Column:
+    return F.coalesce(c == "*", F.lit(False))
+
+
+def _parts(t: DataFrame, text: F.Column, pattern: str, names: list[str], groups: list[int]) -> DataFrame:
+    """Extract regex groups of `text` into named string columns (null when empty)."""
+    return t.withColumns({n: F.nullif(F.regexp_extract(text, pattern, g), F.lit(""))
+                          for n, g in zip(names, groups)})
+
+
+def _numbers(t: DataFrame, prefix: str = "") -> DataFrame:
+    """Numeric parts nM, nm, np (missing minor and patch are 0) and their validity."""
+    M, m, p = (F.col(prefix + x) for x in ("maj", "min", "pat"))
+    return t.withColumns({
+        prefix + "n_maj": _num(M),
+        prefix + "n_min": F.coalesce(_num(m), F.lit(0).cast("bigint")),
+        prefix + "n_pat": F.coalesce(_num(p), F.lit(0).cast("bigint")),
+        prefix + "parts_ok": _part_ok(M) & _part_ok(m) & _part_ok(p),
+        prefix + "wild": _star(M) | _star(m) | _star(p),
+    })
+
+
+def _cargo(t: DataFrame) -> DataFrame:
+    term = F.col("term")
+    t = _parts(t, term, CARGO_TERM, ["op", "maj", "min", "pat"], [1, 2, 3, 4])
+    t = _numbers(t.withColumn("matched", term.rlike(CARGO_TERM)))
+    op, M, m, p = F.col("op"), F.col("maj"), F.col("min"), F.col("pat")
+    nM, nm, npt = F.col("n_maj"), F.col("n_min"), F.col("n_pat")
     caret = (F.when(m.isNull(), next_major(_v(nM, 0, 0)))
              .when(p.isNull(), F.when(nM == 0, next_minor(_v(nM, nm, 0)))
                    .otherwise(next_major(_v(nM, nm, 0))))
@@ -181,70 +203,70 @@ def _cargo(term: F.Column):
     bare_wild = (F.when(M == "*", anything())
                  .when(m == "*", next_major(_v(nM, 0, 0)))
                  .when(p == "*", next_minor(_v(nM, nm, 0))))
+    wild = F.col("wild")
     iv = (F.when(op.isNull() & wild, bare_wild)
           .when(wild, F.lit(None))
           .when(op.isNull() | (op == "^"), caret)
           .when(op == "~", tilde)
           .otherwise(comparator(op, _v(nM, nm, npt))))
-    ok = matched & _part_ok(M) & _part_ok(m) & _part_ok(p) & iv.isNotNull()
-    return iv, F.lit(None), ok
+    t = t.withColumn("iv", iv.cast(_INTERVAL)).withColumn("ne", F.lit(None).cast(_NE_TYPE))
+    return t.withColumn("term_ok", F.col("matched") & F.col("parts_ok") & F.col("iv").isNotNull())
 
 
-def _rubygems(term: F.Column):
-    g = lambda i: F.nullif(F.regexp_extract(term, RUBYGEMS_TERM, i), F.lit(""))
-    op0, M, m, p = g(1), g(2), g(3), g(4)
-    op = F.coalesce(op0, F.lit("="))
-    matched = term.rlike(RUBYGEMS_TERM)
-    nM, nm, npt = _num(M), F.coalesce(_num(m), F.lit(0)), F.coalesce(_num(p), F.lit(0))
+def _rubygems(t: DataFrame) -> DataFrame:
+    term = F.col("term")
+    t = _parts(t, term, RUBYGEMS_TERM, ["op0", "maj", "min", "pat"], [1, 2, 3, 4])
+    t = _numbers(t.withColumn("matched", term.rlike(RUBYGEMS_TERM))
+                 .withColumn("op", F.coalesce(F.col("op0"), F.lit("="))))
+    op, m, p = F.col("op"), F.col("min"), F.col("pat")
+    nM, nm, npt = F.col("n_maj"), F.col("n_min"), F.col("n_pat")
     pessimistic = (F.when(m.isNull(), F.lit(None))
                    .when(p.isNull(), next_major(_v(nM, nm, 0)))
                    .otherwise(next_minor(_v(nM, nm, npt))))
     iv = F.when(op == "~>", pessimistic).otherwise(comparator(op, _v(nM, nm, npt)))
-    ne = F.when(op == "!=", F.struct(nM.alias("major"), nm.cast("bigint").alias("minor"),
-                                     npt.cast("bigint").alias("patch")))
-    ok = matched & _part_ok(M) & _part_ok(m) & _part_ok(p) & iv.isNotNull()
-    return iv, ne, ok
+    ne = F.when(op == "!=", F.struct(nM.alias("major"), nm.alias("minor"), npt.alias("patch")))
+    t = t.withColumn("iv", iv.cast(_INTERVAL)).withColumn("ne", ne.cast(_NE_TYPE))
+    return t.withColumn("term_ok", F.col("matched") & F.col("parts_ok") & F.col("iv").isNotNull())
 
 
-def _pkg_version(text: F.Column):
-    g = lambda i: F.nullif(F.regexp_extract(text, PKG_PARSE_VERSION, i), F.lit(""))
-    return g(1), g(2), g(3), text.rlike(PKG_PARSE_VERSION)
-
-
-def _range_end(left, right):
+def _range_interval(left: str, right: str) -> F.Column:
     """Hyphen range of Packagist and NPM: a partial right end covers its whole line."""
-    lM, lm, lp = left
-    rM, rm, rp = right
-    wild = F.lit(False)
-    for x in (lM, lm, lp, rM, rm, rp):
-        wild = wild | F.coalesce(x == "*", F.lit(False))
-    lo = _v(_num(lM), F.coalesce(_num(lm), F.lit(0)), F.coalesce(_num(lp), F.lit(0)))
-    nrM, nrm, nrp = _num(rM), _num(rm), _num(rp)
-    iv = (F.when(wild, F.lit(None))
-          .when(rm.isNull(), closedopen(lo, _v(nrM + 1, 0, 0)))
-          .when(rp.isNull(), closedopen(lo, _v(nrM, nrm + 1, 0)))
-          .otherwise(closed(lo, _v(nrM, nrm, nrp))))
-    parts_ok = F.lit(True)
-    for x in (lM, lm, lp, rM, rm, rp):
-        parts_ok = parts_ok & _part_ok(x)
-    return iv, parts_ok
-
-
-def _packagist(term: F.Column):
-    squeezed = F.regexp_replace(term, r"\s", "")
-    is_range = term.rlike(rf"^(?:{PKG_RANGE})$")
-    # Range: split at the hyphen that separates the two versions.
-    left_text = F.regexp_extract(term, rf"^({PKG_VERSION}|{PKG_SHORT})\s*-\s*{PKG_VERSION}$", 1)
-    right_text = F.regexp_extract(term, rf"^(?:{PKG_VERSION}\s+|{PKG_VERSION}\s*-\s+|{PKG_SHORT}\s*)-?\s*({PKG_VERSION})$", 1)
-    lM, lm, lp, lok = _pkg_version(F.regexp_replace(left_text, r"\s", ""))
-    rM, rm, rp, rok = _pkg_version(F.regexp_replace(right_text, r"\s", ""))
-    range_iv, range_parts = _range_end((lM, lm, lp), (rM, rm, rp))
-
-    op0 = F.nullif(F.regexp_extract(squeezed, PKG_PARSE_OPERATOR, 1), F.lit(""))
-    vtext = F.regexp_extract(squeezed, PKG_PARSE_OPERATOR, 2)
-    M, m, p, vok = _pkg_version(vtext)
-    op = F.coalesce(op0, F.lit("="))
-    nM, nm, npt = _num(M), F.coalesce(_num(m), F.lit(0)), F.coalesce(_num(p), F.lit(0))
+    col = lambda pre, x: F.col(pre + x)
+    lo = _v(col(left, "n_maj"), col(left, "n_min"), col(left, "n_pat"))
+    nrM, nrm, nrp = col(right, "n_maj"), col(right, "n_min"), col(right, "n_pat")
+    return (F.when(col(left, "wild") | col(right, "wild"), F.lit(None))
+            .when(col(right, "min").isNull(), closedopen(lo, _v(nrM + 1, 0, 0)))
+            .when(col(right, "pat").isNull(), closedopen(lo, _v(nrM, nrm + 1, 0)))
+            .otherwise(closed(lo, _v(nrM, nrm, nrp))))
+
+
+def _packagist(t: DataFrame) -> DataFrame:
+    term = F.col("term")
+    t = t.withColumns({
+        "is_range": term.rlike(rf"^(?:{PKG_RANGE})$"),
+        "left_text": F.regexp_replace(F.regexp_extract(
+            term, rf"^({PKG_VERSION}|{PKG_SHORT})\s*-\s*{PKG_VERSION}$", 1), r"\s", ""),
+        "right_text": F.regexp_replace(F.regexp_extract(
+            term, rf"^(?:{PKG_VERSION}\s+|{PKG_VERSION}\s*-\s+|{PKG_SHORT}\s*)-?\s*({PKG_VERSION})$", 1),
+            r"\s", ""),
+        "squeezed": F.regexp_replace(term, r"\s", ""),
+    })
+    t = t.withColumns({
+        "op0": F.nullif(F.regexp_extract("squeezed", PKG_PARSE_OPERATOR, 1), F.lit("")),
+        "vtext": F.regexp_extract("squeezed", PKG_PARSE_OPERATOR, 2),
+    })
+    t = _parts(t, F.col("left_text"), PKG_PARSE_VERSION, ["l_maj", "l_min", "l_pat"], [1, 2, 3])
+    t = _parts(t, F.col("right_text"), PKG_PARSE_VERSION, ["r_maj", "r_min", "r_pat"], [1, 2, 3])
+    t = _parts(t, F.col("vtext"), PKG_PARSE_VERSION, ["maj", "min", "pat"], [1, 2, 3])
+    t = t.withColumns({
+        "l_ok": F.col("left_text").rlike(PKG_PARSE_VERSION),
+        "r_ok": F.col("right_text").rlike(PKG_PARSE_VERSION),
+        "v_ok": F.col("vtext").rlike(PKG_PARSE_VERSION),
+        "op": F.coalesce(F.col("op0"), F.lit("=")),
+    })
+    t = _numbers(_numbers(_numbers(t), "l_"), "r_")
+    op, M, m, p = F.col("op"), F.col("maj"), F.col("min"), F.col("pat")
+    nM, nm, npt = F.col("n_maj"), F.col("n_min"), F.col("n_pat")
     caret = F.when(nM == 0, next_minor(_v(0, nm, npt))).otherwise(next_major(_v(nM, nm, npt)))
     tilde = F.when(p.isNull(), next_major(_v(nM, nm, 0))).otherwise(next_minor(_v(nM, nm, npt)))
     op_iv = (F.when(M == "*", anything())
@@ -253,35 +275,39 @@ def _packagist(term: F.Column):
              .when(op == "^", caret)
              .when(op == "~", tilde)
              .otherwise(comparator(op, _v(nM, nm, npt))))
-    op_wild = (M == "*") | F.coalesce(m == "*", F.lit(False)) | F.coalesce(p == "*", F.lit(False))
-    ne = F.when(~is_range & (op == "!=") & ~op_wild,
-                F.struct(nM.alias("major"), nm.cast("bigint").alias("minor"),
-                         npt.cast("bigint").alias("patch")))
-    iv = F.when(is_range, range_iv).otherwise(op_iv)
-    ok = (F.when(is_range, lok & rok & range_parts)
-          .otherwise(vok & _part_ok(M) & _part_ok(m) & _part_ok(p))) & iv.isNotNull()
-    return iv, ne, ok
-
-
-def _npm_partial(text: F.Column):
-    g = lambda i: F.nullif(F.regexp_extract(text, NPM_PARSE_PARTIAL, i), F.lit(""))
-    star = lambda x: F.when(x.isin("x", "X", "*"), F.lit("*")).otherwise(x)
-    return star(g(1)), star(g(2)), star(g(3))
-
-
-def _npm(term: F.Column, kind: F.Column):
-    is_hyphen = kind == "hyphen"
-    left = _npm_partial(F.regexp_extract(term, NPM_HYPHEN, 1))
-    right = _npm_partial(F.regexp_extract(term, NPM_HYPHEN, 2))
-    hyphen_iv, hyphen_parts = _range_end(left, right)
-
-    op0 = F.nullif(F.regexp_extract(term, NPM_SIMPLE, 1), F.lit(""))
-    M, m, p = _npm_partial(F.regexp_extract(term, NPM_SIMPLE, 2))
-    matched = term.rlike(NPM_SIMPLE)
-    # Wildcards count as missing parts.
-    dM, dm, dp = [F.when(x != "*", x) for x in (M, m, p)]
+    is_range = F.col("is_range")
+    ne = F.when(~is_range & (op == "!=") & ~F.col("wild"),
+                F.struct(nM.alias("major"), nm.alias("minor"), npt.alias("patch")))
+    iv = F.when(is_range, _range_interval("l_", "r_")).otherwise(op_iv)
+    ok = F.when(is_range, F.col("l_ok") & F.col("r_ok") & F.col("l_parts_ok") & F.col("r_parts_ok")
+                ).otherwise(F.col("v_ok") & F.col("parts_ok"))
+    t = t.withColumn("iv", iv.cast(_INTERVAL)).withColumn("ne", ne.cast(_NE_TYPE))
+    return t.withColumn("term_ok", ok & F.col("iv").isNotNull())
+
+
+def _npm_parts(t: DataFrame, text: F.Column, prefix: str) -> DataFrame:
+    t = _parts(t, text, NPM_PARSE_PARTIAL, [prefix + "maj", prefix + "min", prefix + "pat"], [1, 2, 3])
+    return t.withColumns({prefix + x: F.when(F.col(prefix + x).isin("x", "X", "*"), F.lit("*"))
+                          .otherwise(F.col(prefix + x)) for x in ("maj", "min", "pat")})
+
+
+def _npm(t: DataFrame) -> DataFrame:
+    term = F.col("term")
+    t = t.withColumns({
+        "is_hyphen": F.coalesce(F.col("alt_kind") == "hyphen", F.lit(False)),
+        "op0": F.nullif(F.regexp_extract(term, NPM_SIMPLE, 1), F.lit("")),
+        "matched": term.rlike(NPM_SIMPLE),
+        "s_text": F.regexp_extract(term, NPM_SIMPLE, 2),
+        "l_text": F.regexp_extract(term, NPM_HYPHEN, 1),
+        "r_text": F.regexp_extract(term, NPM_HYPHEN, 2),
+    })
+    t = _npm_parts(_npm_parts(_npm_parts(t, F.col("s_text"), ""), F.col("l_text"), "l_"),
+                   F.col("r_text"), "r_")
+    t = _numbers(_numbers(_numbers(t), "l_"), "r_")
+    # Wildcards count as missing parts in tilde, caret and primitive terms.
+    dM, dm, dp = [F.when(F.col(x) != "*", F.col(x)) for x in ("maj", "min", "pat")]
     nM, nm, npt = _num(dM), _num(dm), _num(dp)
-    nm0, np0 = F.coalesce(nm, F.lit(0)), F.coalesce(npt, F.lit(0))
+    nm0, np0 = F.col("n_min"), F.col("n_pat")
     tilde = (F.when(dM.isNull(), F.lit(None))
              .when(dm.isNull(), next_major(_v(nM, 0, 0)))
              .when(dp.isNull(), next_minor(_v(nM, nm, 0)))
@@ -292,16 +318,18 @@ def _npm(term: F.Column, kind: F.Column):
                    .when(nm == 0, closedopen(_v(0, 0, npt), _v(0, 0, npt + 1)))
                    .otherwise(next_minor(_v(0, nm, npt))))
              .otherwise(next_major(_v(nM, nm0, np0))))
-    op = F.coalesce(op0, F.lit("="))
+    op = F.coalesce(F.col("op0"), F.lit("="))
     primitive = (F.when(dM.isNull(), anything())
                  .when(dm.isNull(), next_major(_v(nM, 0, 0)))
                  .when(dp.isNull(), next_minor(_v(nM, nm, 0)))
                  .otherwise(comparator(op, _v(nM, nm, npt))))
     simple_iv = F.when(op == "~", tilde).when(op == "^", caret).otherwise(primitive)
-    iv = F.when(is_hyphen, hyphen_iv).otherwise(simple_iv)
-    parts = _part_ok(M) & _part_ok(m) & _part_ok(p)
-    ok = F.when(is_hyphen, hyphen_parts).otherwise(matched & parts) & iv.isNotNull()
-    return iv, F.lit(None), ok
+    is_hyphen = F.col("is_hyphen")
+    iv = F.when(is_hyphen, _range_interval("l_", "r_")).otherwise(simple_iv)
+    ok = F.when(is_hyphen, F.col("l_parts_ok") & F.col("r_parts_ok")).otherwise(
+        F.col("matched") & F.col("parts_ok"))
+    t = t.withColumn("iv", iv.cast(_INTERVAL)).withColumn("ne", F.lit(None).cast(_NE_TYPE))
+    return t.withColumn("term_ok", ok & F.col("iv").isNotNull())
 
 
 # ---------------------------------------------------------------------------
@@ -310,27 +338,27 @@ def _npm(term: F.Column, kind: F.Column):
 
 _NE_TYPE = "struct<major:bigint,minor:bigint,patch:bigint>"
 _BOUND = "struct<major:bigint,minor:bigint,patch:bigint,side:bigint>"
-_BOUNDS_TYPE = f"array<struct<lo:{_BOUND},hi:{_BOUND}>>"
+_INTERVAL = f"struct<lo:{_BOUND},hi:{_BOUND}>"
+_BOUNDS_TYPE = f"array<{_INTERVAL}>"
+
+_DIALECTS = {"Cargo": _cargo, "Rubygems": _rubygems, "Packagist": _packagist, "NPM": _npm}
 
 
 def _term_bounds(t: DataFrame) -> DataFrame:
-    eco, term = F.col("ecosystem"), F.col("term")
-    rules = {
-        "Cargo": _cargo(term),
-        "Rubygems": _rubygems(term),
-        "Packagist": _packagist(term),
-        "NPM": _npm(term, F.col("alt_kind")),
-    }
-    iv, ne, ok = None, None, None
-    for name, (i, n, o) in rules.items():
-        if iv is None:
-            iv, ne, ok = F.when(eco == name, i), F.when(eco == name, n.cast(_NE_TYPE)), F.when(eco == name, o)
-        else:
-            iv, ne, ok = iv.when(eco == name, i), ne.when(eco == name, n.cast(_NE_TYPE)), ok.when(eco == name, o)
-    # Stage the projections: first the term's interval, then its checks.
-    staged = t.withColumn("iv", iv).withColumn("ne", ne)
-    return staged.withColumn("ok", F.coalesce(ok, F.lit(False)) & F.col("alt_ok")
-                             & F.col("term").isNotNull())
+    """Bounds, excluded point and validity of every term, by its ecosystem's dialect.
+
+    Each dialect is its own staged projections over its own rows: parts are
+    extracted once into columns, and the bounds refer to those columns, so every
+    expression stays small enough for whole-stage code generation.
+    """
+    keep = ["ecosystem", "constraint", "ai", "ti", "iv", "ne", "ok"]
+    out = None
+    for name, rule in _DIALECTS.items():
+        part = rule(t.filter(F.col("ecosystem") == name))
+        part = part.withColumn("ok", F.coalesce(F.col("term_ok"), F.lit(False)) & F.col("alt_ok")
+                               & F.col("term").isNotNull()).select(*keep)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 _MERGE = """

@@ -134,7 +134,8 @@ def month_calendar(df: DataFrame, by: list[str], month: str = "month") -> DataFr
     """Every month-end label from each group's first to last month in `df`."""
     bounds = df.groupBy(*by).agg(F.min(month).alias("lo"), F.max(month).alias("hi"))
     starts = F.sequence(F.trunc("lo", "MM"), F.trunc("hi", "MM"), F.expr("interval 1 month"))
-    return bounds.select(*by, F.last_day(F.explode(starts)).alias(month))
+    return (bounds.select(*by, F.explode(starts).alias("start"))
+            .select(*by, F.last_day("start").alias(month)))
 
 
 def monthly(df: DataFrame, by: list[str], calendar_from: DataFrame | None = None) -> DataFrame:

@@ -69,3 +69,8 @@ def constraints(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Distinct constraints of converted edges with their intervals and flags."""
     edges = kept_edges(extract_dependencies(spark, dump_dir), convert_releases(spark, dump_dir))
     return constraint_dimension(edges)
+
+
+def constraint_dimension_for(edges: DataFrame) -> DataFrame:
+    """The parsed constraint dimension of a set of edges, internal bounds included."""
+    return constraint_dimension(edges)

@@ -22,6 +22,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "ver
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "8g"))
     for k, v in JOB_CONF.items():
         builder = builder.config(k, v)
