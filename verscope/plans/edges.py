@@ -44,8 +44,7 @@ def constraint_intervals(spark: SparkSession, dump_dir: str) -> DataFrame:
 
 def _dialect(spark: SparkSession, dump_dir: str, ecosystem: str) -> DataFrame:
     # The dimension of one ecosystem: the filter is pushed below the distinct.
-    edges = tables.kept_edges(tables.extract_dependencies(spark, dump_dir),
-                              tables.convert_releases(spark, dump_dir))
+    edges = tables.converted_edges(spark, dump_dir)
     c = edges.filter(F.col("ecosystem") == ecosystem).select("ecosystem", "constraint").distinct()
     return parse_constraints(c).select("constraint", "intervals", "i_empty", "i_major",
                                        "i_minor", "i_patch", "i_dev")
@@ -296,9 +295,9 @@ def allowed_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     single pass; no constraint is paired with every release of its target.
     """
     rel = tables.convert_releases(spark, dump_dir)
-    edges = tables.kept_edges(tables.extract_dependencies(spark, dump_dir), rel)
+    edges = tables.converted_edges(spark, dump_dir)
     pairs = edges.select("ecosystem", "target", "constraint").distinct()
-    dim = tables.constraint_dimension_for(edges)
+    dim = tables.constraints(spark, dump_dir)
     bounds = (pairs.join(dim.select("ecosystem", "constraint", "bounds"), ["ecosystem", "constraint"])
               .select("ecosystem", "target", "constraint",
                       F.posexplode_outer("bounds").alias("i", "b")))

@@ -1,6 +1,170 @@
 """DuckDB SQL stating what some queries return, over the dump tables as views.
 
-Used by the tests as an independent statement of each query's result.
+The views are `dump_versions`, `dump_dependencies` and `dump_projects`. Each entry
+is an independent statement of one query's result, used by the tests.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+_EXTRACT_RELEASES = """
+SELECT platform AS ecosystem, project_name AS package, number AS version,
+       published_timestamp AS date
+FROM dump_versions WHERE platform IN ('Cargo', 'NPM', 'Packagist', 'Rubygems')
+"""
+
+_CONVERT_RELEASES = f"""
+WITH r AS ({_EXTRACT_RELEASES}),
+d AS (
+  SELECT * FROM r
+  WHERE date IS NOT NULL
+    AND NOT (ecosystem = 'NPM' AND (
+         starts_with(package, '@ryancavanaugh/pkg') OR starts_with(package, 'all-packages-')
+      OR starts_with(package, 'cool-') OR starts_with(package, 'neat-')
+      OR starts_with(package, 'wowdude-') OR starts_with(package, 'npmdoc-')
+      OR starts_with(package, 'npmtest-') OR starts_with(package, 'npm-ghost-')
+      OR ends_with(package, '-cdn') OR regexp_full_match(package, 'ghost-[0-9]+')))
+    AND NOT (ecosystem = 'Packagist' AND contains(package, '/watch-'))
+),
+p AS (
+  SELECT *,
+    TRY_CAST(regexp_extract(version, '^[vV]?([0-9]+)\\.([0-9]+)\\.([0-9]+)$', 1) AS BIGINT) AS major,
+    TRY_CAST(regexp_extract(version, '^[vV]?([0-9]+)\\.([0-9]+)\\.([0-9]+)$', 2) AS BIGINT) AS minor,
+    TRY_CAST(regexp_extract(version, '^[vV]?([0-9]+)\\.([0-9]+)\\.([0-9]+)$', 3) AS BIGINT) AS patch
+  FROM d WHERE regexp_full_match(version, '[vV]?[0-9]+\\.[0-9]+\\.[0-9]+')
+),
+k AS (
+  SELECT * FROM p WHERE major IS NOT NULL AND minor IS NOT NULL AND patch IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ecosystem, package, major, minor, patch
+                             ORDER BY date DESC, version DESC) = 1
+),
+rk AS (
+  SELECT *, row_number() OVER (PARTITION BY ecosystem, package ORDER BY major, minor, patch) AS rank
+  FROM k
+)
+SELECT ecosystem, package, version, major, minor, patch, CAST(rank AS BIGINT) AS rank, date,
+       CAST(row_number() OVER (PARTITION BY ecosystem, package ORDER BY date, rank) AS BIGINT) AS rank_date
+FROM rk
+"""
+
+_RELEASES_1990 = f"SELECT * FROM ({_CONVERT_RELEASES}) WHERE date >= TIMESTAMP '1990-01-01'"
+
+_EXTRACT_DEPENDENCIES = f"""
+WITH r AS ({_EXTRACT_RELEASES})
+SELECT d.platform AS ecosystem, d.project_name AS source, d.version_number AS version,
+       d.dependency_name AS target, d.dependency_requirements AS "constraint"
+FROM dump_dependencies d
+WHERE d.platform IN ('Cargo', 'NPM', 'Packagist', 'Rubygems')
+  AND d.dependency_platform = d.platform
+  AND (d.dependency_kind = 'runtime' OR (d.platform = 'Cargo' AND d.dependency_kind = 'normal'))
+  AND EXISTS (SELECT 1 FROM r WHERE r.ecosystem = d.platform AND r.package = d.project_name
+                                AND r.version = d.version_number)
+  AND EXISTS (SELECT 1 FROM r WHERE r.ecosystem = d.platform AND r.package = d.dependency_name)
+"""
+
+_EXTRACT_REPOSITORIES = f"""
+WITH r AS ({_EXTRACT_RELEASES})
+SELECT platform AS ecosystem, name AS package, repository_url AS repository,
+       repository_created_timestamp AS date, dependent_repositories_count AS dependent_projects,
+       repository_stars_count AS stars, repository_forks_count AS forks,
+       repository_watchers_count AS watchers, repository_open_issues_count AS issues,
+       repository_contributors_count AS contributors, repository_size AS size
+FROM dump_projects p
+WHERE platform IN ('Cargo', 'NPM', 'Packagist', 'Rubygems') AND repository_host_type = 'GitHub'
+  AND EXISTS (SELECT 1 FROM r WHERE r.ecosystem = p.platform AND r.package = p.name)
+"""
+
+_BARRIER = f"""
+WITH rel AS ({_RELEASES_1990})
+SELECT ecosystem, package,
+  arg_min(CASE WHEN major = 0 THEN rank END, CASE WHEN major = 0 THEN rank_date END) AS rank_zero,
+  arg_min(CASE WHEN major = 0 THEN date END, CASE WHEN major = 0 THEN rank_date END) AS date_zero,
+  arg_min(CASE WHEN major > 0 THEN rank END, CASE WHEN major > 0 THEN rank_date END) AS rank_nonzero,
+  arg_min(CASE WHEN major > 0 THEN date END, CASE WHEN major > 0 THEN rank_date END) AS date_nonzero
+FROM rel GROUP BY ecosystem, package
+"""
+
+_BARRIER_CLASSES = f"""
+WITH b AS ({_BARRIER}),
+c AS (
+  SELECT ecosystem,
+    CAST(count(*) FILTER (WHERE date_zero IS NULL) AS BIGINT) AS only_one,
+    CAST(count(*) FILTER (WHERE date_zero IS NOT NULL AND date_nonzero IS NULL) AS BIGINT) AS only_zero,
+    CAST(count(*) FILTER (WHERE date_zero IS NOT NULL AND date_nonzero IS NOT NULL) AS BIGINT) AS both_kinds
+  FROM b GROUP BY ecosystem
+)
+SELECT *, only_one / (only_one + only_zero + both_kinds) AS only_one_share,
+       only_zero / (only_one + only_zero + both_kinds) AS only_zero_share,
+       both_kinds / (only_one + only_zero + both_kinds) AS both_share
+FROM c
+"""
+
+_RELEASE_COUNT_BUCKETS = f"""
+WITH rel AS ({_RELEASES_1990}),
+p AS (SELECT ecosystem, package, count(*) AS n FROM rel GROUP BY ALL),
+b AS (SELECT ecosystem, CASE WHEN n >= 5 THEN '5+' ELSE CAST(n AS VARCHAR) END AS bucket FROM p),
+c AS (SELECT ecosystem, bucket, count(*) AS packages FROM b GROUP BY ALL
+      UNION ALL SELECT 'all', bucket, count(*) FROM b GROUP BY bucket)
+SELECT ecosystem, bucket, CAST(packages AS BIGINT) AS packages,
+       packages / sum(packages) OVER (PARTITION BY ecosystem) AS share
+FROM c
+"""
+
+_LAST = f"""
+WITH rel AS ({_RELEASES_1990})
+SELECT ecosystem, package, arg_max(major, rank) AS major, arg_max(date, rank) AS date
+FROM rel GROUP BY ecosystem, package
+"""
+
+_ACTIVITY_OVERALL = f"""
+WITH l AS ({_LAST})
+SELECT ecosystem,
+  CAST(count(*) FILTER (WHERE date < TIMESTAMP '2019-01-01') AS BIGINT) AS inactive,
+  CAST(count(*) FILTER (WHERE date >= TIMESTAMP '2019-01-01') AS BIGINT) AS active,
+  count(*) FILTER (WHERE date >= TIMESTAMP '2019-01-01') / count(*) AS share
+FROM l GROUP BY ecosystem
+"""
+
+_ACTIVITY_BY_PHASE = f"""
+WITH l AS ({_LAST})
+SELECT ecosystem, CASE WHEN major = 0 THEN '0.y.z' ELSE '>=1.0.0' END AS phase,
+  CAST(count(*) FILTER (WHERE date < TIMESTAMP '2019-01-01') AS BIGINT) AS inactive,
+  CAST(count(*) FILTER (WHERE date >= TIMESTAMP '2019-01-01') AS BIGINT) AS active,
+  count(*) FILTER (WHERE date >= TIMESTAMP '2019-01-01') / count(*) AS share
+FROM l GROUP BY ALL
+"""
+
+_MONTHLY_GROWTH = f"""
+WITH rel AS ({_RELEASES_1990}),
+r AS (SELECT ecosystem, last_day(date) AS month, count(*) AS releases FROM rel GROUP BY ALL),
+f AS (SELECT ecosystem, last_day(arg_min(date, rank)) AS month FROM rel GROUP BY ecosystem, package),
+n AS (SELECT ecosystem, month, count(*) AS new_packages FROM f GROUP BY ALL),
+b AS (SELECT ecosystem, min(month) AS lo, max(month) AS hi FROM r GROUP BY ALL),
+cal AS (SELECT ecosystem, last_day(CAST(s AS DATE)) AS month
+        FROM b, generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP),
+                                CAST(date_trunc('month', hi) AS TIMESTAMP), INTERVAL 1 MONTH) t(s))
+SELECT cal.ecosystem, cal.month, CAST(coalesce(n.new_packages, 0) AS BIGINT) AS new_packages,
+       CAST(coalesce(r.releases, 0) AS BIGINT) AS releases
+FROM cal LEFT JOIN r USING (ecosystem, month) LEFT JOIN n USING (ecosystem, month)
+"""
+
+_VERSION_DELTAS = f"""
+WITH rel AS ({_CONVERT_RELEASES})
+SELECT ecosystem, package, rank, version,
+  major - lag(major) OVER w AS d_major, minor - lag(minor) OVER w AS d_minor,
+  patch - lag(patch) OVER w AS d_patch,
+  CASE WHEN rank = 1 THEN 'initial' WHEN major - lag(major) OVER w <> 0 THEN 'major'
+       WHEN minor - lag(minor) OVER w <> 0 THEN 'minor' ELSE 'patch' END AS release_type
+FROM rel WINDOW w AS (PARTITION BY ecosystem, package ORDER BY rank)
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "extract_releases": _EXTRACT_RELEASES,
+    "extract_dependencies": _EXTRACT_DEPENDENCIES,
+    "extract_repositories": _EXTRACT_REPOSITORIES,
+    "convert_releases": _CONVERT_RELEASES,
+    "barrier": _BARRIER,
+    "barrier_classes": _BARRIER_CLASSES,
+    "release_count_buckets": _RELEASE_COUNT_BUCKETS,
+    "activity_overall": _ACTIVITY_OVERALL,
+    "activity_by_phase": _ACTIVITY_BY_PHASE,
+    "monthly_growth": _MONTHLY_GROWTH,
+    "version_deltas": _VERSION_DELTAS,
+}
