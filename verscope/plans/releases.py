@@ -82,7 +82,11 @@ def barrier_classes(spark: SparkSession, dump_dir: str) -> DataFrame:
 
 def monthly_growth(spark: SparkSession, dump_dir: str) -> DataFrame:
     """New packages (by lowest-ranked release) and releases per calendar month."""
-    rel = tables.releases(spark, dump_dir)
+    return monthly_growth_of(tables.releases(spark, dump_dir))
+
+
+def monthly_growth_of(rel: DataFrame) -> DataFrame:
+    """Monthly growth of a releases table, every month from first to last included."""
     month = F.last_day("date").alias("month")
     releases = rel.groupBy("ecosystem", month).agg(F.count(F.lit(1)).alias("releases"))
     created = (snap.first_release(rel).groupBy("ecosystem", month)
