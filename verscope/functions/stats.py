@@ -70,9 +70,8 @@ def kaplan_meier(df: DataFrame, by: list[str], duration: str, observed: str) ->
 
 def survival_at(curve: DataFrame, by: list[str], times: list[float]) -> DataFrame:
     """Value of each group's survival step function at the given times (1 before start)."""
-    marks = curve.sparkSession.createDataFrame([(float(t),) for t in times], "mark double")
-    groups = curve.select(*by).distinct()
-    grid = groups.crossJoin(F.broadcast(marks))
+    marks = F.array(*[F.lit(float(t)) for t in times])
+    grid = curve.select(*by).distinct().select(*by, F.explode(marks).alias("mark"))
     joined = (grid.join(curve, by, "left")
               .where(F.col("t").isNull() | (F.col("t") <= F.col("mark")))
               .groupBy(*by, "mark")

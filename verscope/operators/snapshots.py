@@ -130,6 +130,13 @@ def instants(spark, start: str = STUDY_START, end: str = STUDY_END,
                     .cast("timestamp_ntz").alias("instant")))
 
 
+def ecosystem_instants(spark, ecosystems: list[str], start: str = STUDY_START,
+                       end: str = STUDY_END, periods: int = SNAPSHOTS) -> DataFrame:
+    """Every (ecosystem, instant) pair of the study grid."""
+    names = F.array(*[F.lit(e) for e in ecosystems])
+    return instants(spark, start, end, periods).select(F.explode(names).alias("ecosystem"), "instant")
+
+
 def month_calendar(df: DataFrame, by: list[str], month: str = "month") -> DataFrame:
     """Every month-end label from each group's first to last month in `df`."""
     bounds = df.groupBy(*by).agg(F.min(month).alias("lo"), F.max(month).alias("hi"))

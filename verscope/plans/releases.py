@@ -137,8 +137,7 @@ def zero_prevalence(spark: SparkSession, dump_dir: str) -> DataFrame:
     snaps = asof_snapshots(spark, dump_dir)
     counts = snaps.groupBy("ecosystem", "instant").agg(
         F.count(F.lit(1)).alias("packages"), F.count_if(F.col("major") == 0).alias("zero"))
-    grid = (spark.createDataFrame([(e,) for e in ECOSYSTEMS], "ecosystem string")
-            .crossJoin(snap.instants(spark)))
+    grid = snap.ecosystem_instants(spark, ECOSYSTEMS)
     return (grid.join(counts, ["ecosystem", "instant"], "left")
             .select("ecosystem", "instant",
                     F.coalesce("packages", F.lit(0)).cast("bigint").alias("packages"),
@@ -282,8 +281,7 @@ def activity_evolution(spark: SparkSession, dump_dir: str, days: int = 365) -> D
         F.count(F.lit(1)).alias("packages"), F.count_if(pre).alias("pre"),
         F.count_if(~pre).alias("post"), F.count_if(act).alias("active"),
         F.count_if(act & pre).alias("a_pre"), F.count_if(act & ~pre).alias("a_post"))
-    grid = (spark.createDataFrame([(e,) for e in ECOSYSTEMS], "ecosystem string")
-            .crossJoin(snap.instants(spark)))
+    grid = snap.ecosystem_instants(spark, ECOSYSTEMS)
     cols = ["packages", "pre", "post", "active", "a_pre", "a_post"]
     out = grid.join(counts, ["ecosystem", "instant"], "left").select(
         "ecosystem", "instant", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
