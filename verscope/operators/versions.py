@@ -61,11 +61,13 @@ def convert_releases(releases: DataFrame) -> DataFrame:
 
     Drops null dates, spam, non-compliant versions and any suffixed version. Of the
     rows that share `(package, major, minor, patch)` the latest-dated one stays,
-    ties going to the greater version string; the grouping is a hash aggregate with
-    map-side combine, so a package recorded many times costs no skewed sort.
+    ties going to the greater version string. One hash partitioning by package
+    serves both the deduplicating aggregate (whose keys contain it) and the two
+    ranking windows, so the stage shuffles once.
     """
     stable = (split_versions(dated_not_spam(releases))
-              .filter(F.col("compliant") & F.col("misc").isNull()))
+              .filter(F.col("compliant") & F.col("misc").isNull())
+              .repartition("ecosystem", "package"))
     latest = (stable
               .groupBy("ecosystem", "package", "major", "minor", "patch")
               .agg(F.max(F.struct("date", "version")).alias("pick"))
