@@ -22,12 +22,17 @@ QUERIES = {
     "activity_by_phase": releases.activity_by_phase,
     "monthly_growth": releases.monthly_growth,
     "version_deltas": releases.version_deltas,
+    "release_recency": releases.release_recency,
+    "phase_age_summary": releases.phase_age_summary,
+    "created_zero_since": releases.created_zero_since,
+    "phase_mix": releases.phase_mix,
 }
 
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        # Compare to 8 significant digits: the engines sum in different orders.
+        return None if math.isnan(v) else float(f"{v:.8g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):

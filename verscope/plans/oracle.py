@@ -155,7 +155,61 @@ SELECT ecosystem, package, rank, version,
 FROM rel WINDOW w AS (PARTITION BY ecosystem, package ORDER BY rank)
 """
 
+
+def _summary(source: str, by: str) -> str:
+    """Count, mean, sample deviation, min, interpolated quartiles and max of `v`."""
+    return f"""
+SELECT {by}, CAST(count(v) AS BIGINT) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median,
+       quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM ({source}) GROUP BY {by}
+"""
+
+
+_RELEASE_RECENCY = _summary(f"""
+WITH rel AS ({_RELEASES_1990})
+SELECT ecosystem, (epoch_us(TIMESTAMP '2020-01-12') - epoch_us(arg_max(date, rank))) / 86400000000.0 AS v
+FROM rel GROUP BY ecosystem, package
+""", "ecosystem")
+
+_PHASE_AGE_SUMMARY = _summary(f"""
+WITH rel AS ({_RELEASES_1990}),
+a AS (SELECT ecosystem, CASE WHEN major = 0 THEN '0.y.z' ELSE '>=1.0.0' END AS phase,
+             (epoch_us(arg_max(date, rank)) - epoch_us(arg_min(date, rank))) / 2592000000000.0 AS v
+      FROM rel GROUP BY ecosystem, package, 2)
+SELECT * FROM a WHERE v > 0
+""", "ecosystem, phase")
+
+_CREATED_ZERO_SINCE = f"""
+WITH rel AS ({_RELEASES_1990}),
+c AS (SELECT ecosystem, arg_min(date, rank) AS d, arg_min(major, rank) AS major
+      FROM rel GROUP BY ecosystem, package)
+SELECT ecosystem, CAST(count(*) FILTER (WHERE d >= TIMESTAMP '2019-01-01') AS BIGINT) AS created,
+       CAST(count(*) FILTER (WHERE d >= TIMESTAMP '2019-01-01' AND major = 0) AS BIGINT) AS zero,
+       CASE WHEN count(*) FILTER (WHERE d >= TIMESTAMP '2019-01-01') = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE d >= TIMESTAMP '2019-01-01' AND major = 0)
+                 / count(*) FILTER (WHERE d >= TIMESTAMP '2019-01-01') END AS share
+FROM c GROUP BY ecosystem
+"""
+
+_PHASE_MIX = f"""
+WITH rel AS ({_RELEASES_1990}),
+p AS (SELECT ecosystem, count(*) FILTER (WHERE major = 0) AS pre,
+             count(*) FILTER (WHERE major > 0) AS post FROM rel GROUP BY ecosystem, package),
+q AS (SELECT *, pre + post AS n, CASE WHEN pre + post = 1 THEN '1' ELSE '2+' END AS size_class FROM p)
+SELECT ecosystem, size_class,
+       count(*) FILTER (WHERE post = 0) / count(*) AS only_zero_share,
+       count(*) FILTER (WHERE pre = 0) / count(*) AS only_one_share,
+       count(*) FILTER (WHERE pre > 0 AND post > 0) / count(*) AS both_share,
+       sum(pre) / sum(n) AS zero_release_share, sum(post) / sum(n) AS one_release_share
+FROM q GROUP BY ecosystem, size_class
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "release_recency": _RELEASE_RECENCY,
+    "phase_age_summary": _PHASE_AGE_SUMMARY,
+    "created_zero_since": _CREATED_ZERO_SINCE,
+    "phase_mix": _PHASE_MIX,
     "extract_releases": _EXTRACT_RELEASES,
     "extract_dependencies": _EXTRACT_DEPENDENCIES,
     "extract_repositories": _EXTRACT_REPOSITORIES,
