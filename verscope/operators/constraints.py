@@ -16,9 +16,14 @@ unsatisfiable constraints are both "empty" in the study.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verscope.session import ensure_checkpoint_dir
+
 MAX_LONG = 9223372036854775807
 # Parts above this are treated as too large (keeps `part + 1` safe in 64 bits).
 MAX_PART = 4611686018427387903
@@ -446,8 +451,16 @@ def with_flags(df: DataFrame) -> DataFrame:
 
 
 def constraint_dimension(edges: DataFrame) -> DataFrame:
-    """Distinct constraints of `edges`, each parsed once per ecosystem."""
-    return parse_constraints(edges.select("ecosystem", "constraint").distinct())
+    """Distinct constraints of `edges`, each parsed once per ecosystem.
+
+    The distinct strings are written once, as a table in the session's shared
+    checkpoint folder, before parsing: the four dialects parse their own rows, and
+    without the cut each dialect would re-run the whole edge pipeline beneath it.
+    """
+    spark = edges.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), f"constraints-{uuid.uuid4().hex}")
+    edges.select("ecosystem", "constraint").distinct().write.parquet(path)
+    return parse_constraints(spark.read.parquet(path))
 
 
 def annotate(edges: DataFrame, dimension: DataFrame) -> DataFrame:
