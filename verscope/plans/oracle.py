@@ -205,7 +205,65 @@ SELECT ecosystem, size_class,
 FROM q GROUP BY ecosystem, size_class
 """
 
+_KEPT_EDGES = f"""
+WITH e AS ({_EXTRACT_DEPENDENCIES}), rel AS ({_CONVERT_RELEASES})
+SELECT e.*, r.rank FROM e JOIN rel r
+  ON r.ecosystem = e.ecosystem AND r.package = e.source AND r.version = e.version
+WHERE e.target IS NOT NULL AND e."constraint" IS NOT NULL AND e."constraint" <> ''
+  AND EXISTS (SELECT 1 FROM rel r2 WHERE r2.ecosystem = e.ecosystem AND r2.package = e.target)
+"""
+
+_CONVERT_REPOSITORIES = f"""
+WITH x AS ({_EXTRACT_REPOSITORIES}), rel AS ({_CONVERT_RELEASES})
+SELECT * FROM x
+WHERE COLUMNS(*) IS NOT NULL
+  AND EXISTS (SELECT 1 FROM rel WHERE rel.ecosystem = x.ecosystem AND rel.package = x.package)
+"""
+
+_BUCKETS = f"""
+SELECT ecosystem, package, CASE WHEN max(rank) >= 5 THEN '5+' ELSE CAST(max(rank) AS VARCHAR) END AS bucket
+FROM ({_RELEASES_1990}) GROUP BY ecosystem, package
+"""
+
+_REQUIRED_SHARE_BY_BUCKET = f"""
+WITH b AS ({_BUCKETS}), t AS (SELECT DISTINCT ecosystem, target AS package FROM ({_KEPT_EDGES}))
+SELECT b.ecosystem, bucket, CAST(count(*) AS BIGINT) AS packages,
+       CAST(count(t.package) AS BIGINT) AS required, count(t.package) / count(*) AS share
+FROM b LEFT JOIN t USING (ecosystem, package) GROUP BY b.ecosystem, bucket
+"""
+
+_REQUIRED_BUCKET_MIX = f"""
+WITH b AS ({_BUCKETS}), t AS (SELECT DISTINCT ecosystem, target AS package FROM ({_KEPT_EDGES})),
+c AS (SELECT ecosystem, bucket, count(*) AS targets FROM t JOIN b USING (ecosystem, package) GROUP BY ALL)
+SELECT ecosystem, bucket, CAST(targets AS BIGINT) AS targets,
+       targets / sum(targets) OVER (PARTITION BY ecosystem) AS share
+FROM c
+"""
+
+_DATASET_OVERVIEW = f"""
+WITH eco AS (SELECT unnest(['Cargo', 'NPM', 'Packagist', 'Rubygems']) AS ecosystem),
+r AS (SELECT ecosystem, count(DISTINCT package) AS packages, count(*) AS releases,
+             min(date) AS first_date FROM ({_RELEASES_1990}) GROUP BY ALL),
+d AS (SELECT ecosystem, count(*) AS dependencies FROM ({_KEPT_EDGES}) GROUP BY ALL),
+p AS (SELECT ecosystem, count(*) AS repositories FROM ({_CONVERT_REPOSITORIES}) GROUP BY ALL),
+per AS (
+  SELECT eco.ecosystem, CAST(coalesce(packages, 0) AS BIGINT) AS packages,
+         CAST(coalesce(releases, 0) AS BIGINT) AS releases,
+         CAST(coalesce(dependencies, 0) AS BIGINT) AS dependencies,
+         CAST(coalesce(repositories, 0) AS BIGINT) AS repositories, first_date
+  FROM eco LEFT JOIN r USING (ecosystem) LEFT JOIN d USING (ecosystem) LEFT JOIN p USING (ecosystem)
+)
+SELECT * FROM per
+UNION ALL
+SELECT 'total', CAST(sum(packages) AS BIGINT), CAST(sum(releases) AS BIGINT),
+       CAST(sum(dependencies) AS BIGINT), NULL, NULL FROM per
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "convert_repositories": _CONVERT_REPOSITORIES,
+    "required_share_by_bucket": _REQUIRED_SHARE_BY_BUCKET,
+    "required_bucket_mix": _REQUIRED_BUCKET_MIX,
+    "dataset_overview": _DATASET_OVERVIEW,
     "release_recency": _RELEASE_RECENCY,
     "phase_age_summary": _PHASE_AGE_SUMMARY,
     "created_zero_since": _CREATED_ZERO_SINCE,
