@@ -19,7 +19,7 @@ RUNTIME_KINDS = {
     "Rubygems": ["runtime"],
 }
 
-# Spam package rules of the study: NPM name prefixes, suffixes and a full-name
+# Spam package rules: NPM name prefixes, suffixes and a full-name
 # pattern, and a Packagist name fragment. Matching is case-sensitive.
 NPM_SPAM_PREFIXES = ["@ryancavanaugh/pkg", "all-packages-", "cool-", "neat-", "wowdude-",
                      "npmdoc-", "npmtest-", "npm-ghost-"]

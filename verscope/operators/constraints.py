@@ -11,7 +11,7 @@ its version and side 1 excludes it; an upper bound with side 0 excludes its vers
 and side 1 includes it. Every interval is then `lo <= (v, 0) < hi`, plain struct
 comparison decides emptiness (`lo >= hi`), and infinity is `major = Long.MaxValue`.
 Any error in any term empties the whole constraint, as unparsable and
-unsatisfiable constraints are both "empty" in the study.
+unsatisfiable constraints are both reported as "empty".
 """
 
 from __future__ import annotations

@@ -295,7 +295,8 @@ def inactivity_survival(spark: SparkSession, dump_dir: str, cutoff: str = ACTIVE
     """Kaplan-Meier curve of time from first to last release, per last phase.
 
     A history counts as finished (observed) when its first release predates the
-    cut-off, as the study defines it; others are censored at the dump date.
+    cut-off (the default definition, kept as a parameter); others are censored
+    at the dump date.
     """
     rel = tables.releases(spark, dump_dir)
     per = (rel.groupBy("ecosystem", "package")

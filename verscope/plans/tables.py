@@ -24,7 +24,8 @@ def _reuse(fn):
 
     Only the analysed logical plan is shared, so building an analysis does not
     re-analyse the stage plans it starts from; no data is cached, and every
-    action still reads the tables afresh.
+    action still reads the tables afresh. The one exception is the distinct
+    constraint table, written once per session and folder before parsing.
     """
     @functools.wraps(fn)
     def wrapper(spark: SparkSession, dump_dir: str) -> DataFrame:

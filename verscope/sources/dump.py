@@ -67,8 +67,8 @@ def existing_ecosystems(spark: SparkSession, table_dir: str) -> set[str]:
 def missing_ecosystems(spark: SparkSession, out_dir: str, tables: list[str]) -> list[str]:
     """Ecosystems for which any of the given stage tables is not written yet.
 
-    A restarted stage skips the ecosystems whose tables all exist, as the batch
-    scripts of the study did, and writes only the rest.
+    A restarted stage skips the ecosystems whose tables all exist and writes
+    only the rest.
     """
     done = set(ECOSYSTEMS)
     for table in tables:
