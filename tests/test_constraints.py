@@ -65,7 +65,16 @@ VECTORS = [
     ("NPM", "  ^0.1.0 ", "[0.1.0, 0.2.0)", {"i_patch", "i_dev"}),
     ("NPM", "1.0.0 || 1.0.1", "[1.0.0, 1.0.0] [1.0.1, 1.0.1]", set()),
     ("NPM", "^1.2.3 || ^1.5.0", "[1.2.3, 2.0.0)", {"i_minor", "i_patch"}),
-    ("NPM", "99999999999999999999.0.0", "empty", {"i_empty"}),
+    ("NPM", "99999999999999999999.0.0", "[99999999999999999999.0.0, 99999999999999999999.0.0]", set()),
+    ("NPM", "^99999999999999999999.0.0", "[99999999999999999999.0.0, 100000000000000000000.0.0)", {"i_minor", "i_patch"}),
+    ("Cargo", ">=0.1.0, <9999999999999999999.0.0", "[0.1.0, 9999999999999999999.0.0)", {"i_minor", "i_patch"}),
+    ("Cargo", "^0.19.9", "[0.19.9, 0.20.0)", {"i_patch", "i_dev"}),
+    ("Cargo", "~1.2.3", "[1.2.3, 1.3.0)", {"i_patch"}),
+    ("Cargo", "007.010.0", "[7.10.0, 8.0.0)", {"i_minor", "i_patch"}),
+    ("Rubygems", "~ > 1.2", "empty", {"i_empty"}),
+    ("Rubygems", "> = 1.0", "empty", {"i_empty"}),
+    ("Rubygems", "! = 1.0", "empty", {"i_empty"}),
+    ("Rubygems", " ~>  1.2 , !=  1.5 ", "[1.2.0, 1.5.0) (1.5.0, 2.0.0)", {"i_minor", "i_patch"}),
 ]
 
 FLAGS = ["i_empty", "i_major", "i_minor", "i_patch", "i_dev"]

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from verscope.operators.constraints import sortable
 from verscope.plans import edges, stages, tables
 
 
@@ -18,8 +19,7 @@ def test_allowed_releases_matches_pairwise_check(spark, sf):
     rel = tables.convert_releases(spark, sf)
     dim = tables.constraints(spark, sf).select("ecosystem", "constraint", "bounds")
     pairs = tables.converted_edges(spark, sf).select("ecosystem", "target", "constraint").distinct()
-    v = F.struct(F.col("major").alias("major"), F.col("minor").alias("minor"),
-                 F.col("patch").alias("patch"), F.lit(0).cast("bigint").alias("side"))
+    v = F.struct(*(sortable(F.col(part).cast("string")).alias(part) for part in ("major", "minor", "patch")), F.lit(0).alias("side"))
     brute = (pairs.join(dim, ["ecosystem", "constraint"])
              .join(rel.withColumnRenamed("package", "target"), ["ecosystem", "target"], "left")
              .withColumn("ok", F.exists("bounds", lambda b: (b.lo <= v) & (v < b.hi)))

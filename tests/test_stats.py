@@ -4,9 +4,11 @@ import itertools
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from verscope.functions import stats
+from verscope.operators.snapshots import instant, micros
 
 
 def _sample(spark, a, b):
@@ -78,3 +80,28 @@ def test_box_summary(spark):
     r = stats.box_summary(df, ["g"], "v").collect()[0]
     assert (r.q1, r.median, r.q3) == (3.0, 5.0, 7.0)
     assert (r.whisker_lo, r.whisker_hi, r.outliers) == (1.0, 8.0, 1)
+
+
+@pytest.mark.parametrize("values", [[(True, 1.0), (True, 2.0)], [(True, 3.0), (False, 3.0), (False, 3.0)]])
+def test_rank_test_without_spread_has_no_p_value(spark, values):
+    rows = spark.createDataFrame([("g", a, v) for a, v in values], "g string, a boolean, v double")
+    row = stats.rank_tests(rows, ["g"], "a", "v").first()
+    assert row.z is None and row.p_one is None and row.p_two is None
+
+
+def test_running_sums_of_a_dominant_group(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") < 4900, "big").otherwise("small").alias("g"), (F.col("id") * 7919 % 5003).alias("v"), F.lit(2).alias("n"))
+    place = F.row_number().over(Window.partitionBy("g").orderBy("v")) - 1
+    wrong = stats.running_sums(rows, ["g"], "v", "n").withColumn("place", place).where("n_before != 2 * place or n_all != if(g = 'big', 9800, 200)")
+    assert wrong.count() == 0
+
+
+def test_durations_do_not_depend_on_the_time_zone(spark):
+    rows = spark.sql("select timestamp_ntz'2019-03-10 01:30:00.25' a, timestamp_ntz'2019-03-10 03:31:00.25' b, timestamp_ntz'1985-05-05 00:00:01' c")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = rows.select((micros(F.col("b")) - micros(F.col("a"))).alias("d"), instant(micros(F.col("c"))).alias("c")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.d == 121 * 60 * 1_000_000 and str(row.c) == "1985-05-05 00:00:01"

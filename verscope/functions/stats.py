@@ -11,6 +11,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Ranges of values that running sums over a group are split into.
+SLICES = 64
 SUMMARY_COLUMNS = ["n", "mean", "std", "min", "q25", "median", "q75", "max"]
 
 
@@ -37,35 +39,50 @@ def mean_median(df: DataFrame, by: list[str], value: str) -> DataFrame:
                  F.percentile(v, F.lit(0.5)).alias("median")))
 
 
+def running_sums(rows: DataFrame, by: list[str], order: str, *sums: str) -> DataFrame:
+    """Adds x_before and x_all for each column x of sums: its sum over earlier rows and over the group.
+
+    A group is cut into SLICES ranges of about equal size. Sums run inside each range, so no task
+    holds a whole group, and the totals of the earlier ranges are added to them.
+    """
+    cuts = [i / SLICES for i in range(1, SLICES)]
+    bounds = rows.groupBy(*by).agg(F.percentile_approx(order, cuts, 100 * SLICES).alias("bounds"))
+    sliced = rows.join(bounds, by).withColumn(
+        "slice", F.size(F.filter("bounds", lambda bound: bound < F.col(order)))).drop("bounds")
+    totals = sliced.groupBy(*by, "slice").agg(*(F.sum(x).alias(x) for x in sums))
+    whole = Window.partitionBy(*by)
+    earlier = whole.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0)
+    totals = totals.select(*by, "slice", *(F.coalesce(F.sum(x).over(earlier), none).alias(f"{x}_earlier") for x in sums),
+                           *(F.sum(x).over(whole).alias(f"{x}_all") for x in sums))
+    inside = Window.partitionBy(*by, "slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = sliced.withColumns({f"{x}_before": F.coalesce(F.sum(x).over(inside), none) for x in sums}).join(totals, [*by, "slice"])
+    return placed.select(*rows.columns, *((F.col(f"{x}_before") + F.col(f"{x}_earlier")).alias(f"{x}_before") for x in sums),
+                         *(f"{x}_all" for x in sums))
+
+
 def ecdf(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Packages per distinct value and the cumulative share up to it."""
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("packages"))
-    running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(*by)
-    return counts.withColumn(
-        "cum_share", F.sum("packages").over(running) / F.sum("packages").over(total))
+    share = (F.col("packages_before") + F.col("packages")) / F.col("packages_all")
+    return running_sums(counts, by, value, "packages").select(*counts.columns, share.alias("cum_share"))
 
 
 def kaplan_meier(df: DataFrame, by: list[str], duration: str, observed: str) -> DataFrame:
     """Right-censored survival curve: one row per group and distinct duration.
 
     at_risk counts durations at or beyond t; survival is the running product of
-    `1 - events / at_risk`, computed as a guarded sum of logs, since a factor can be 0.
+    `1 - events / at_risk`, computed as a sum of logs. Only a group's last factor can be 0.
     """
     per_time = (df.groupBy(*by, F.col(duration).alias("t"))
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.count_if(F.col(observed)).cast("bigint").alias("events")))
-    after = Window.partitionBy(*by).orderBy(F.col("t").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    upto = Window.partitionBy(*by).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = running_sums(per_time, by, "t", "n").withColumn("at_risk", F.col("n_all") - F.col("n_before"))
     factor = 1 - F.col("events") / F.col("at_risk")
-    return (per_time
-            .withColumn("at_risk", F.sum("n").over(after))
-            .withColumn("zero", F.max((factor <= 0).cast("int")).over(upto))
-            .withColumn("logs", F.sum(F.when(factor > 0, F.log(factor)).otherwise(0.0)).over(upto))
-            .withColumn("survival", F.when(F.col("zero") == 1, F.lit(0.0))
-                        .otherwise(F.exp("logs")))
-            .select(*by, "t", "at_risk", "events", "survival"))
+    logs = F.when(F.col("events") < F.col("at_risk"), F.log(factor)).otherwise(0.0)
+    steps = at_risk.select(*by, "t", "at_risk", "events", logs.alias("logs"))
+    survival = F.when(F.col("events") == F.col("at_risk"), 0.0).otherwise(F.exp(F.col("logs_before") + F.col("logs")))
+    return running_sums(steps, by, "t", "logs").select(*by, "t", "at_risk", "events", survival.alias("survival"))
 
 
 def survival_at(curve: DataFrame, by: list[str], times: list[float]) -> DataFrame:
@@ -110,8 +127,7 @@ def rank_tests(df: DataFrame, by: list[str], side: str, value: str) -> DataFrame
             .groupBy(*by, F.col(value).cast("double").alias("v"))
             .agg(F.count_if(F.col(side)).cast("double").alias("a"),
                  F.count_if(~F.col(side)).cast("double").alias("b")))
-    below = Window.partitionBy(*by).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("b_below", F.coalesce(F.sum("b").over(below), F.lit(0.0)))
+    hist = running_sums(hist, by, "v", "b").withColumnRenamed("b_before", "b_below")
     agg = (hist.groupBy(*by)
            .agg(F.sum("a").alias("m"), F.sum("b").alias("nb"),
                 F.sum(F.col("a") * (F.col("b_below") + F.col("b") / 2.0)).alias("u_gt"),
@@ -133,7 +149,7 @@ def rank_tests(df: DataFrame, by: list[str], side: str, value: str) -> DataFrame
             .withColumn("p_one", normal_tail(F.col("z")))
             .select(*by, m.cast("bigint").alias("n_a"), n.cast("bigint").alias("n_b"),
                     F.when(ok, F.least(u_a, mn - u_a)).alias("u"),
-                    "z", "p_one", F.least(F.lit(1.0), 2 * F.col("p_one")).alias("p_two"),
+                    "z", "p_one", F.when(F.col("z").isNotNull(), F.least(F.lit(1.0), 2 * F.col("p_one"))).alias("p_two"),
                     delta.alias("delta"))
             .withColumn("magnitude", magnitude(F.col("delta"))))
 

@@ -1,477 +1,233 @@
 """Dependency constraints as unions of version intervals, for four dialects.
 
-The constraint strings form a small dimension (distinct `(ecosystem, constraint)`),
-so each is parsed once, set-based: split into alternatives and terms with regular
-expressions, turn every term into bounds, intersect the terms of an alternative,
-then merge the alternatives into sorted disjoint intervals. All of it is built-in
-column expressions and higher-order array functions, so it runs in the JVM.
-
-Bounds are `struct(major, minor, patch, side)`. A lower bound with side 0 includes
-its version and side 1 excludes it; an upper bound with side 0 excludes its version
-and side 1 includes it. Every interval is then `lo <= (v, 0) < hi`, plain struct
-comparison decides emptiness (`lo >= hi`), and infinity is `major = Long.MaxValue`.
-Any error in any term empties the whole constraint, as unparsable and
-unsatisfiable constraints are both reported as "empty".
+A constraint is a list of alternatives, each a list of terms that must all hold. One pass over the
+distinct constraints splits them, reads every term with its dialect's grammar, and turns it into a
+lower and an upper end. Most terms run from their version up to the one with some part raised by
+one; a dialect is little more than the rule which part that is. Terms then intersect and
+alternatives merge. Anything that a dialect does not accept leaves the whole constraint empty.
+
+Parts of versions are digits of any length. For sorting they are held as text that starts with the
+number of digits. A bound adds `side`: 0 stands just before its version and 1 just after it, so
+every interval is `lo <= version < hi`.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verscope.session import ensure_checkpoint_dir
+#: Sorts behind every part.
+ENDLESS = "~"
+BOUND = "struct<major:string,minor:string,patch:string,side:int>"
+BOUNDS = f"array<struct<lo:{BOUND},hi:{BOUND}>>"
 
-MAX_LONG = 9223372036854775807
-# Parts above this are treated as too large (keeps `part + 1` safe in 64 bits).
-MAX_PART = 4611686018427387903
 
-WS = r"[ \t\f\r\n]"
-BLANK = rf"^{WS}*$"
+class Grammar(NamedTuple):
+    """How a dialect writes constraints, as regular expressions."""
 
-# Term grammars, matched after white space is removed from the term.
-CARGO_TERM = r"^(<=|>=|<|>|=|~|\^)?([0-9]+|\*)(?:\.([0-9]+|\*)(?:\.([0-9]+|\*)(?:-[.0-9A-Za-z-]+)?)?)?$"
-RUBYGEMS_TERM = r"^(!=|<=|>=|~>|<|>|=)?([0-9]+)(?:\.([0-9]+)(?:\.([0-9]+)(?:-[.0-9A-Za-z-]+)?)?)?$"
+    operators: str
+    part: str
+    suffix: str
+    between: str = ""  # parts, beside the dot
+    prefix: str = ""
+    until: str | None = None  # joins both ends of a range
+    term_separator: str = r"\s*,\s*"
+    alternative_separator: str | None = None
 
-PKG_VERSION = r"[vV]?(?:[0-9]+|\*)(?:\.(?:[0-9]+|\*)(?:\.(?:[0-9]+|\*)(?:[@.0-9A-Za-z-]+)?)?)?"
-PKG_SHORT = r"[vV]?(?:[0-9]+|\*)(?:\.(?:[0-9]+|\*))?"
-PKG_RANGE = (rf"{PKG_VERSION}\s+-\s*{PKG_VERSION}|{PKG_VERSION}\s*-\s+{PKG_VERSION}"
-             rf"|{PKG_SHORT}\s*-\s*{PKG_VERSION}")
-PKG_OPERATOR = rf"(?:!=|<=|>=|<|>|=|~|\^)?\s*{PKG_VERSION}"
-PKG_TERM = rf"(?:{PKG_RANGE})|(?:{PKG_OPERATOR})"
-PKG_ALTERNATIVE = rf"^\s*(?:{PKG_TERM})(?:\s*,?\s*(?:{PKG_TERM}))*\s*$"
-PKG_PARSE_VERSION = r"^[vV]?([0-9]+|\*)(?:\.([0-9]+|\*)(?:\.([0-9]+|\*)(?:[@.0-9A-Za-z-]+)?)?)?$"
-PKG_PARSE_OPERATOR = r"^(!=|<=|>=|<|>|=|~|\^)?(.*)$"
-PKG_PARSE_RANGE = (rf"^({PKG_VERSION})\s*-\s*({PKG_VERSION})$")
+    def version(self) -> str:
+        dot = rf"{self.between}\.{self.between}"
+        return rf"{self.prefix}({self.part})(?:{dot}({self.part})(?:{dot}({self.part})(?:{self.suffix})?)?)?"
 
-NPM_XR = r"(?:x|X|\*|0|[1-9][0-9]*)"
-NPM_QUAL = r"(?:-[-0-9A-Za-z]+(?:\.[-0-9A-Za-z]+)*)?(?:\+[-0-9A-Za-z]+(?:\.[-0-9A-Za-z]+)*)?"
-NPM_PARTIAL = rf"[vV]?{NPM_XR}(?:\.{NPM_XR}(?:\.{NPM_XR}{NPM_QUAL})?)?"
-NPM_PARSE_PARTIAL = rf"^[vV]?({NPM_XR})(?:\.({NPM_XR})(?:\.({NPM_XR}){NPM_QUAL})?)?$"
-NPM_SIMPLE = rf"^(<=|>=|>|<|=|~|\^)?({NPM_PARTIAL})$"
-NPM_HYPHEN = rf"^({NPM_PARTIAL}){WS}+-{WS}+({NPM_PARTIAL})$"
+    def term(self) -> str:
+        """Groups: operator, three parts, and three parts of a range's other end."""
+        other = rf"{self.until}{self.version()}" if self.until else "(?!)()()()"
+        return rf"({self.operators})?\s*{self.version()}(?:{other})?"
 
-INTERVAL_TYPE = "array<struct<lo:string,lo_closed:boolean,hi:string,hi_closed:boolean>>"
+    def alternative(self) -> str:
+        return rf"^\s*{self.term()}(?:{self.term_separator}{self.term()})*\s*$"
 
 
-# ---------------------------------------------------------------------------
-# Interval algebra on columns
-# ---------------------------------------------------------------------------
+GRAMMARS = {
+    "Cargo": Grammar("<=|>=|[<>=~^]", r"[0-9]+|\*", r"\s*-\s*[.0-9A-Za-z-]+", between=r"\s*"),
+    "Rubygems": Grammar("!=|<=|>=|~>|[<>=]", "[0-9]+", r"\s*-\s*[.0-9A-Za-z-]+", between=r"\s*"),
+    "Packagist": Grammar(
+        r"!=|<=|>=|[<>=~^]", r"[0-9]+|\*", "[@.0-9A-Za-z-]+", prefix="[vV]?", until="(?: - |-)",
+        term_separator=r"\s*,?\s*", alternative_separator=r"\|\|?"),
+    "NPM": Grammar(
+        "<=|>=|[<>=~^]", r"0|[1-9][0-9]*|[xX*]", r"(?:-[0-9A-Za-z-]+(?:\.[0-9A-Za-z-]+)*)?(?:\+[0-9A-Za-z-]+(?:\.[0-9A-Za-z-]+)*)?",
+        prefix="[vV]?", until=r"\s+-\s+", term_separator=r"\s+", alternative_separator=r"\|\|"),
+}
 
-def _b(v, side: int) -> F.Column:
-    major, minor, patch = v
-    return F.struct(major.cast("bigint").alias("major"), minor.cast("bigint").alias("minor"),
-                    patch.cast("bigint").alias("patch"), F.lit(side).cast("bigint").alias("side"))
 
+def by_dialect(value) -> Column:
+    """value(grammar) for each row's ecosystem; null for ecosystems without constraints."""
+    choice = F.lit(None)
+    for name, grammar in GRAMMARS.items():
+        choice = F.when(F.col("ecosystem") == name, value(grammar)).otherwise(choice)
+    return choice
 
-def _v(a, b, c):
-    lit = lambda x: x if isinstance(x, F.Column) else F.lit(x).cast("bigint")
-    return (lit(a), lit(b), lit(c))
 
+def sortable(digits: Column) -> Column:
+    """A part as text whose order is that of the numbers."""
+    return F.concat(F.lpad(F.length(digits).cast("string"), 9, "0"), digits)
 
-def _inf() -> F.Column:
-    return _b(_v(MAX_LONG, 0, 0), 0)
 
+def raised(digits: Column) -> Column:
+    """The number after the one that the digits write."""
+    kept = F.rtrim(digits, F.lit("9"))
+    more = (F.right(kept, F.lit(1)).cast("int") + 1).cast("string")
+    head = F.when(kept == "", "1").otherwise(F.concat(F.substring(kept, F.lit(1), F.length(kept) - 1), more))
+    return F.rpad(head, F.length(digits) + (kept == "").cast("int"), F.lit("0"))
 
-def _first():
-    return _v(0, 0, 0)
 
+def bound(parts: list[Column], side: int) -> Column:
+    names = "major", "minor", "patch"
+    return F.struct(*(sortable(p).alias(n) for p, n in zip(parts, names)), F.lit(side).alias("side"))
 
-def _iv(lo: F.Column, hi: F.Column) -> F.Column:
-    return F.struct(lo.alias("lo"), hi.alias("hi"))
 
+def start() -> Column:
+    return bound([F.lit("0")] * 3, 0)
 
-def closedopen(v1, v2) -> F.Column:
-    return _iv(_b(v1, 0), _b(v2, 0))
 
+def endless() -> Column:
+    return F.struct(*(F.lit(ENDLESS).alias(n) for n in ("major", "minor", "patch")), F.lit(0).alias("side"))
 
-def closed(v1, v2) -> F.Column:
-    return _iv(_b(v1, 0), _b(v2, 1))
 
+def raised_part(operator: Column, given: Column, parts: list[Column], wild: Column) -> Column:
+    """Which part the upper end raises: 1 to 3, 0 for no upper end, -1 for a term that is not allowed.
 
-def anything() -> F.Column:
-    return _iv(_b(_first(), 0), _inf())
-
-
-def next_minor(v):
-    """[v, major.(minor + 1).0)"""
-    return closedopen(v, _v(v[0], v[1] + 1, 0))
-
-
-def next_major(v):
-    """[v, (major + 1).0.0)"""
-    return closedopen(v, _v(v[0] + 1, 0, 0))
-
-
-def comparator(op: F.Column, v) -> F.Column:
-    """Interval of a comparator term; '!=' gives everything and removes a point later."""
-    return (F.when(op == "=", closed(v, v))
-            .when(op == "<", closedopen(_first(), v))
-            .when(op == "<=", closed(_first(), v))
-            .when(op == ">", _iv(_b(v, 1), _inf()))
-            .when(op == ">=", _iv(_b(v, 0), _inf()))
-            .when(op == "!=", anything()))
-
-
-# ---------------------------------------------------------------------------
-# Splitting into alternatives and terms
-# ---------------------------------------------------------------------------
-
-def _split_alternatives(c: DataFrame) -> DataFrame:
-    """One row per alternative: `ai` its position, `alt` its text, `alt_ok` its grammar check."""
-    eco, text = F.col("ecosystem"), F.col("constraint")
-    no_ws = F.regexp_replace(text, WS, "")
-    # Two word characters separated only by white space would be two tokens that
-    # no dialect can place side by side, so stripping white space must not join them.
-    glued = text.rlike(rf"[0-9A-Za-z]{WS}+[0-9A-Za-z]")
-    alternatives = (F.when(eco.isin("Cargo", "Rubygems"), F.array(no_ws))
-                    .when(eco == "Packagist", F.split(text, r"\|\|?"))
-                    .when(eco == "NPM", F.split(text, r"\|\|"))
-                    .otherwise(F.array(text)))
-    out = c.select("ecosystem", "constraint", F.posexplode(alternatives).alias("ai", "alt"))
-    return out.withColumn("glued", glued)
-
-
-def _split_terms(a: DataFrame) -> DataFrame:
-    """One row per term with `ti`, `term` and the alternative's grammar verdict."""
-    eco, alt = F.col("ecosystem"), F.col("alt")
-    npm_alt = F.trim(F.regexp_replace(alt, rf"(<=|>=|<|>|=|~|\^){WS}+", "$1"), F.lit(" \t\f\r\n"))
-    npm_is_hyphen = npm_alt.rlike(NPM_HYPHEN)
-    terms = (F.when(eco.isin("Cargo", "Rubygems"), F.split(alt, ","))
-             .when(eco == "Packagist", F.regexp_extract_all(alt, F.lit(PKG_TERM), F.lit(0)))
-             .when(eco == "NPM", F.when(npm_is_hyphen, F.array(npm_alt))
-                   .otherwise(F.split(npm_alt, rf"{WS}+"))))
-    alt_ok = (F.when(eco.isin("Cargo", "Rubygems"), ~F.col("glued"))
-              .when(eco == "Packagist", alt.rlike(PKG_ALTERNATIVE))
-              .when(eco == "NPM", F.lit(True))
-              .otherwise(F.lit(False)))
-    kind = F.when((eco == "NPM") & npm_is_hyphen, "hyphen")
-    return (a.withColumn("alt_ok", alt_ok & (F.size(terms) > 0))
-            .withColumn("alt_kind", kind)
-            .select("ecosystem", "constraint", "ai", "alt_ok", "alt_kind",
-                    F.posexplode_outer(terms).alias("ti", "term")))
-
-
-# ---------------------------------------------------------------------------
-# Term rules per dialect
-# ---------------------------------------------------------------------------
-
-def _num(x: F.Column) -> F.Column:
-    return x.try_cast("bigint")
-
-
-def _part_ok(x: F.Column) -> F.Column:
-    """A part is fine when absent, a wildcard, or a number that fits."""
-    n = _num(x)
-    return x.isNull() | (x == "*") | (n.isNotNull() & (n <= MAX_PART))
-
-
-def _star(c: F.Column) -> F.Column:
-    return F.coalesce(c == "*", F.lit(False))
-
-
-def _parts(t: DataFrame, text: F.Column, pattern: str, names: list[str], groups: list[int]) -> DataFrame:
-    """Extract regex groups of `text` into named string columns (null when empty)."""
-    return t.withColumns({n: F.nullif(F.regexp_extract(text, pattern, g), F.lit(""))
-                          for n, g in zip(names, groups)})
-
-
-def _numbers(t: DataFrame, prefix: str = "") -> DataFrame:
-    """Numeric parts nM, nm, np (missing minor and patch are 0) and their validity."""
-    M, m, p = (F.col(prefix + x) for x in ("maj", "min", "pat"))
-    return t.withColumns({
-        prefix + "n_maj": _num(M),
-        prefix + "n_min": F.coalesce(_num(m), F.lit(0).cast("bigint")),
-        prefix + "n_pat": F.coalesce(_num(p), F.lit(0).cast("bigint")),
-        prefix + "parts_ok": _part_ok(M) & _part_ok(m) & _part_ok(p),
-        prefix + "wild": _star(M) | _star(m) | _star(p),
-    })
-
-
-def _cargo(t: DataFrame) -> DataFrame:
-    term = F.col("term")
-    t = _parts(t, term, CARGO_TERM, ["op", "maj", "min", "pat"], [1, 2, 3, 4])
-    t = _numbers(t.withColumn("matched", term.rlike(CARGO_TERM)))
-    op, M, m, p = F.col("op"), F.col("maj"), F.col("min"), F.col("pat")
-    nM, nm, npt = F.col("n_maj"), F.col("n_min"), F.col("n_pat")
-    caret = (F.when(m.isNull(), next_major(_v(nM, 0, 0)))
-             .when(p.isNull(), F.when(nM == 0, next_minor(_v(nM, nm, 0)))
-                   .otherwise(next_major(_v(nM, nm, 0))))
-             .when(nM == 0, F.when(nm == 0, closedopen(_v(0, 0, npt), _v(0, 0, npt + 1)))
-                   .otherwise(next_minor(_v(0, nm, npt))))
-             .otherwise(next_major(_v(nM, nm, npt))))
-    tilde = (F.when(m.isNull(), next_major(_v(nM, 0, 0)))
-             .when(p.isNull(), next_minor(_v(nM, nm, 0)))
-             .otherwise(next_minor(_v(nM, nm, npt))))
-    bare_wild = (F.when(M == "*", anything())
-                 .when(m == "*", next_major(_v(nM, 0, 0)))
-                 .when(p == "*", next_minor(_v(nM, nm, 0))))
-    wild = F.col("wild")
-    iv = (F.when(op.isNull() & wild, bare_wild)
-          .when(wild, F.lit(None))
-          .when(op.isNull() | (op == "^"), caret)
-          .when(op == "~", tilde)
-          .otherwise(comparator(op, _v(nM, nm, npt))))
-    t = t.withColumn("iv", iv.cast(_INTERVAL)).withColumn("ne", F.lit(None).cast(_NE_TYPE))
-    return t.withColumn("term_ok", F.col("matched") & F.col("parts_ok") & F.col("iv").isNotNull())
-
-
-def _rubygems(t: DataFrame) -> DataFrame:
-    term = F.col("term")
-    t = _parts(t, term, RUBYGEMS_TERM, ["op0", "maj", "min", "pat"], [1, 2, 3, 4])
-    t = _numbers(t.withColumn("matched", term.rlike(RUBYGEMS_TERM))
-                 .withColumn("op", F.coalesce(F.col("op0"), F.lit("="))))
-    op, m, p = F.col("op"), F.col("min"), F.col("pat")
-    nM, nm, npt = F.col("n_maj"), F.col("n_min"), F.col("n_pat")
-    pessimistic = (F.when(m.isNull(), F.lit(None))
-                   .when(p.isNull(), next_major(_v(nM, nm, 0)))
-                   .otherwise(next_minor(_v(nM, nm, npt))))
-    iv = F.when(op == "~>", pessimistic).otherwise(comparator(op, _v(nM, nm, npt)))
-    ne = F.when(op == "!=", F.struct(nM.alias("major"), nm.alias("minor"), npt.alias("patch")))
-    t = t.withColumn("iv", iv.cast(_INTERVAL)).withColumn("ne", ne.cast(_NE_TYPE))
-    return t.withColumn("term_ok", F.col("matched") & F.col("parts_ok") & F.col("iv").isNotNull())
-
-
-def _range_interval(left: str, right: str) -> F.Column:
-    """Hyphen range of Packagist and NPM: a partial right end covers its whole line."""
-    col = lambda pre, x: F.col(pre + x)
-    lo = _v(col(left, "n_maj"), col(left, "n_min"), col(left, "n_pat"))
-    nrM, nrm, nrp = col(right, "n_maj"), col(right, "n_min"), col(right, "n_pat")
-    return (F.when(col(left, "wild") | col(right, "wild"), F.lit(None))
-            .when(col(right, "min").isNull(), closedopen(lo, _v(nrM + 1, 0, 0)))
-            .when(col(right, "pat").isNull(), closedopen(lo, _v(nrM, nrm + 1, 0)))
-            .otherwise(closed(lo, _v(nrM, nrm, nrp))))
-
-
-def _packagist(t: DataFrame) -> DataFrame:
-    term = F.col("term")
-    t = t.withColumns({
-        "is_range": term.rlike(rf"^(?:{PKG_RANGE})$"),
-        "left_text": F.regexp_replace(F.regexp_extract(
-            term, rf"^({PKG_VERSION}|{PKG_SHORT})\s*-\s*{PKG_VERSION}$", 1), r"\s", ""),
-        "right_text": F.regexp_replace(F.regexp_extract(
-            term, rf"^(?:{PKG_VERSION}\s+|{PKG_VERSION}\s*-\s+|{PKG_SHORT}\s*)-?\s*({PKG_VERSION})$", 1),
-            r"\s", ""),
-        "squeezed": F.regexp_replace(term, r"\s", ""),
-    })
-    t = t.withColumns({
-        "op0": F.nullif(F.regexp_extract("squeezed", PKG_PARSE_OPERATOR, 1), F.lit("")),
-        "vtext": F.regexp_extract("squeezed", PKG_PARSE_OPERATOR, 2),
-    })
-    t = _parts(t, F.col("left_text"), PKG_PARSE_VERSION, ["l_maj", "l_min", "l_pat"], [1, 2, 3])
-    t = _parts(t, F.col("right_text"), PKG_PARSE_VERSION, ["r_maj", "r_min", "r_pat"], [1, 2, 3])
-    t = _parts(t, F.col("vtext"), PKG_PARSE_VERSION, ["maj", "min", "pat"], [1, 2, 3])
-    t = t.withColumns({
-        "l_ok": F.col("left_text").rlike(PKG_PARSE_VERSION),
-        "r_ok": F.col("right_text").rlike(PKG_PARSE_VERSION),
-        "v_ok": F.col("vtext").rlike(PKG_PARSE_VERSION),
-        "op": F.coalesce(F.col("op0"), F.lit("=")),
-    })
-    t = _numbers(_numbers(_numbers(t), "l_"), "r_")
-    op, M, m, p = F.col("op"), F.col("maj"), F.col("min"), F.col("pat")
-    nM, nm, npt = F.col("n_maj"), F.col("n_min"), F.col("n_pat")
-    caret = F.when(nM == 0, next_minor(_v(0, nm, npt))).otherwise(next_major(_v(nM, nm, npt)))
-    tilde = F.when(p.isNull(), next_major(_v(nM, nm, 0))).otherwise(next_minor(_v(nM, nm, npt)))
-    op_iv = (F.when(M == "*", anything())
-             .when(m == "*", next_major(_v(nM, 0, 0)))
-             .when(p == "*", next_minor(_v(nM, nm, 0)))
-             .when(op == "^", caret)
-             .when(op == "~", tilde)
-             .otherwise(comparator(op, _v(nM, nm, npt))))
-    is_range = F.col("is_range")
-    ne = F.when(~is_range & (op == "!=") & ~F.col("wild"),
-                F.struct(nM.alias("major"), nm.alias("minor"), npt.alias("patch")))
-    iv = F.when(is_range, _range_interval("l_", "r_")).otherwise(op_iv)
-    ok = F.when(is_range, F.col("l_ok") & F.col("r_ok") & F.col("l_parts_ok") & F.col("r_parts_ok")
-                ).otherwise(F.col("v_ok") & F.col("parts_ok"))
-    t = t.withColumn("iv", iv.cast(_INTERVAL)).withColumn("ne", ne.cast(_NE_TYPE))
-    return t.withColumn("term_ok", ok & F.col("iv").isNotNull())
-
-
-def _npm_parts(t: DataFrame, text: F.Column, prefix: str) -> DataFrame:
-    t = _parts(t, text, NPM_PARSE_PARTIAL, [prefix + "maj", prefix + "min", prefix + "pat"], [1, 2, 3])
-    return t.withColumns({prefix + x: F.when(F.col(prefix + x).isin("x", "X", "*"), F.lit("*"))
-                          .otherwise(F.col(prefix + x)) for x in ("maj", "min", "pat")})
-
-
-def _npm(t: DataFrame) -> DataFrame:
-    term = F.col("term")
-    t = t.withColumns({
-        "is_hyphen": F.coalesce(F.col("alt_kind") == "hyphen", F.lit(False)),
-        "op0": F.nullif(F.regexp_extract(term, NPM_SIMPLE, 1), F.lit("")),
-        "matched": term.rlike(NPM_SIMPLE),
-        "s_text": F.regexp_extract(term, NPM_SIMPLE, 2),
-        "l_text": F.regexp_extract(term, NPM_HYPHEN, 1),
-        "r_text": F.regexp_extract(term, NPM_HYPHEN, 2),
-    })
-    t = _npm_parts(_npm_parts(_npm_parts(t, F.col("s_text"), ""), F.col("l_text"), "l_"),
-                   F.col("r_text"), "r_")
-    t = _numbers(_numbers(_numbers(t), "l_"), "r_")
-    # Wildcards count as missing parts in tilde, caret and primitive terms.
-    dM, dm, dp = [F.when(F.col(x) != "*", F.col(x)) for x in ("maj", "min", "pat")]
-    nM, nm, npt = _num(dM), _num(dm), _num(dp)
-    nm0, np0 = F.col("n_min"), F.col("n_pat")
-    tilde = (F.when(dM.isNull(), F.lit(None))
-             .when(dm.isNull(), next_major(_v(nM, 0, 0)))
-             .when(dp.isNull(), next_minor(_v(nM, nm, 0)))
-             .otherwise(next_minor(_v(nM, nm, npt))))
-    caret = (F.when(dM.isNull(), F.lit(None))
-             .when(nM == 0, F.when(dm.isNull(), next_major(_v(0, 0, 0)))
-                   .when(dp.isNull(), next_minor(_v(0, nm0, 0)))
-                   .when(nm == 0, closedopen(_v(0, 0, npt), _v(0, 0, npt + 1)))
-                   .otherwise(next_minor(_v(0, nm, npt))))
-             .otherwise(next_major(_v(nM, nm0, np0))))
-    op = F.coalesce(F.col("op0"), F.lit("="))
-    primitive = (F.when(dM.isNull(), anything())
-                 .when(dm.isNull(), next_major(_v(nM, 0, 0)))
-                 .when(dp.isNull(), next_minor(_v(nM, nm, 0)))
-                 .otherwise(comparator(op, _v(nM, nm, npt))))
-    simple_iv = F.when(op == "~", tilde).when(op == "^", caret).otherwise(primitive)
-    is_hyphen = F.col("is_hyphen")
-    iv = F.when(is_hyphen, _range_interval("l_", "r_")).otherwise(simple_iv)
-    ok = F.when(is_hyphen, F.col("l_parts_ok") & F.col("r_parts_ok")).otherwise(
-        F.col("matched") & F.col("parts_ok"))
-    t = t.withColumn("iv", iv.cast(_INTERVAL)).withColumn("ne", F.lit(None).cast(_NE_TYPE))
-    return t.withColumn("term_ok", ok & F.col("iv").isNotNull())
-
-
-# ---------------------------------------------------------------------------
-# The dimension
-# ---------------------------------------------------------------------------
-
-_NE_TYPE = "struct<major:bigint,minor:bigint,patch:bigint>"
-_BOUND = "struct<major:bigint,minor:bigint,patch:bigint,side:bigint>"
-_INTERVAL = f"struct<lo:{_BOUND},hi:{_BOUND}>"
-_BOUNDS_TYPE = f"array<{_INTERVAL}>"
-
-_DIALECTS = {"Cargo": _cargo, "Rubygems": _rubygems, "Packagist": _packagist, "NPM": _npm}
-
-
-def _term_bounds(t: DataFrame) -> DataFrame:
-    """Bounds, excluded point and validity of every term, by its ecosystem's dialect.
-
-    Each dialect is its own staged projections over its own rows: parts are
-    extracted once into columns, and the bounds refer to those columns, so every
-    expression stays small enough for whole-stage code generation.
+    Null leaves the term to its comparison. `given` counts the parts before a wildcard or the end.
     """
-    keep = ["ecosystem", "constraint", "ai", "ti", "iv", "ne", "ok"]
-    out = None
-    for name, rule in _DIALECTS.items():
-        part = rule(t.filter(F.col("ecosystem") == name))
-        part = part.withColumn("ok", F.coalesce(F.col("term_ok"), F.lit(False)) & F.col("alt_ok")
-                               & F.col("term").isNotNull()).select(*keep)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-_MERGE = """
-aggregate(
-  array_sort(pieces),
-  cast(array() as array<struct<lo:struct<major:bigint,minor:bigint,patch:bigint,side:bigint>,
-                               hi:struct<major:bigint,minor:bigint,patch:bigint,side:bigint>>>),
-  (acc, x) -> IF(size(acc) = 0 OR x.lo > element_at(acc, -1).hi,
-                 concat(acc, array(x)),
-                 concat(slice(acc, 1, size(acc) - 1),
-                        array(named_struct('lo', element_at(acc, -1).lo,
-                                           'hi', greatest(element_at(acc, -1).hi, x.hi))))))
-"""
-
-# Pieces of one alternative: its [L, H) minus the '!=' points, in order.
-_PIECES = """
-filter(
-  transform(sequence(0, size(points)), i -> named_struct(
-    'lo', IF(i = 0, lo, greatest(lo, named_struct('major', points[i - 1].major,
-             'minor', points[i - 1].minor, 'patch', points[i - 1].patch, 'side', 1L))),
-    'hi', IF(i = size(points), hi, least(hi, named_struct('major', points[i].major,
-             'minor', points[i].minor, 'patch', points[i].patch, 'side', 0L))))),
-  x -> x.lo < x.hi)
-"""
-
-
-def _render(bounds: F.Column) -> F.Column:
-    def text(b):
-        return F.concat_ws(".", b.major.cast("string"), b.minor.cast("string"), b.patch.cast("string"))
-
-    return F.transform(bounds, lambda x: F.struct(
-        text(x.lo).alias("lo"), (x.lo.side == 0).alias("lo_closed"),
-        F.when(x.hi.major != MAX_LONG, text(x.hi)).alias("hi"),
-        ((x.hi.major != MAX_LONG) & (x.hi.side == 1)).alias("hi_closed")))
-
-
-def parse_constraints(c: DataFrame) -> DataFrame:
-    """Intervals and flags of each `(ecosystem, constraint)` row of `c`.
-
-    Returns `ecosystem, constraint, bounds` (internal bounds), `intervals` (versions
-    as 'M.m.p', hi null when unbounded) and `i_empty, i_major, i_minor, i_patch, i_dev`.
-    """
-    c = c.select("ecosystem", "constraint").filter(F.col("constraint").isNotNull())
-    blank = c.filter(F.col("constraint").rlike(BLANK))
-    text = c.filter(~F.col("constraint").rlike(BLANK))
-
-    terms = _term_bounds(_split_terms(_split_alternatives(text)))
-    per_alt = (terms.groupBy("ecosystem", "constraint", "ai")
-               .agg(F.max("iv.lo").alias("lo"), F.min("iv.hi").alias("hi"),
-                    F.array_sort(F.collect_set("ne")).alias("points"),
-                    F.bool_and("ok").alias("ok")))
-    per_alt = per_alt.withColumn("pieces", F.expr(_PIECES))
-    per_con = (per_alt.groupBy("ecosystem", "constraint")
-               .agg(F.flatten(F.collect_list("pieces")).alias("pieces"),
-                    F.bool_and("ok").alias("ok")))
-    parsed = per_con.select("ecosystem", "constraint",
-                            F.when(F.col("ok"), F.expr(_MERGE))
-                            .otherwise(F.array().cast(_BOUNDS_TYPE))
-                            .alias("bounds"))
-    whole = blank.select("ecosystem", "constraint",
-                         F.array(F.struct(_b(_first(), 0).alias("lo"), _inf().alias("hi"))).alias("bounds"))
-    return with_flags(parsed.unionByName(whole))
-
-
-def with_flags(df: DataFrame) -> DataFrame:
-    """Add the rendered intervals and the five permissiveness flags from `bounds`."""
-    b = F.col("bounds")
-    first = b[0].lo
-    M, m = first.major, first.minor
-    empty = F.size(b) == 0
-    i_major = F.exists(b, lambda x: x.hi.major == MAX_LONG)
-    i_minor = F.exists(b, lambda x: (x.lo.major <= M) & (x.hi.major > M))
-    i_patch = F.exists(b, lambda x: (F.struct(x.lo.major, x.lo.minor) <= F.struct(M, m))
-                       & (F.struct(x.hi.major, x.hi.minor) > F.struct(M, m)))
-    last_hi = F.element_at(b, -1).hi
-    i_dev = last_hi <= _b(_v(1, 0, 0), 0)
-    return df.select(
-        "ecosystem", "constraint", "bounds",
-        _render(b).alias("intervals"),
-        empty.alias("i_empty"),
-        (~empty & i_major).alias("i_major"),
-        (~empty & i_minor).alias("i_minor"),
-        (~empty & i_patch).alias("i_patch"),
-        (~empty & F.coalesce(i_dev, F.lit(False))).alias("i_dev"))
-
-
-def constraint_dimension(edges: DataFrame) -> DataFrame:
-    """Distinct constraints of `edges`, each parsed once per ecosystem.
-
-    The distinct strings are written once, as a table in the session's shared
-    checkpoint folder, before parsing: the four dialects parse their own rows, and
-    without the cut each dialect would re-run the whole edge pipeline beneath it.
+    major, minor, patch = (part != "0" for part in parts)  # parts that are not given are 0
+    leading = F.when(major, 1).when(minor, 2).when(patch, 3).otherwise(given)
+    rules = {
+        "Cargo": F.when(wild, F.when(operator == "", given).otherwise(-1))
+        .when(operator.isin("", "^"), leading).when(operator == "~", F.least(given, F.lit(2))),
+        "Rubygems": F.when(operator == "~>", F.when(given > 1, given - 1).otherwise(-1)),
+        "Packagist": F.when(wild, given).when(operator == "^", F.when(major, 1).otherwise(2))
+        .when(operator == "~", F.greatest(given - 1, F.lit(1))),
+        "NPM": F.when(operator.isin("^", "~") & (given == 0), -1).when(operator == "^", leading)
+        .when(operator == "~", F.least(given, F.lit(2))).when(given < 3, given),
+    }
+    choice = F.lit(None).cast("int")
+    for name, rule in rules.items():
+        choice = F.when(F.col("ecosystem") == name, rule).otherwise(choice)
+    return choice
+
+
+def terms(constraints: DataFrame) -> DataFrame:
+    """One row per term: `at` of its alternative, `term`, `alone`, and whether the grammar accepts the alternative."""
+    # A hyphen with a space on either side joins a range; Packagist asks for no more.
+    text = F.when(F.col("ecosystem") == "Packagist", F.regexp_replace("constraint", r"\s+-\s*|\s*-\s+", " - ")).otherwise(F.col("constraint"))
+    alternatives = by_dialect(lambda g: F.split(text, g.alternative_separator) if g.alternative_separator else F.array(text))
+    rows = constraints.select("ecosystem", "constraint", F.posexplode(alternatives).alias("at", "text"))
+    found = by_dialect(lambda g: F.regexp_extract_all("text", F.lit(g.term()), F.lit(0)))
+    accepted = by_dialect(lambda g: F.col("text").rlike(g.alternative()))
+    rows = rows.select("ecosystem", "constraint", "at", accepted.alias("accepted"), found.alias("terms"))
+    return rows.select("ecosystem", "constraint", "at", "accepted", (F.size("terms") == 1).alias("alone"),
+                       F.explode_outer("terms").alias("term"))
+
+
+def ends(rows: DataFrame) -> DataFrame:
+    """Each term's interval as `lo` and `hi`, `point` for a version that it leaves out, and `ok`."""
+    groups = by_dialect(lambda g: F.array(*(F.regexp_extract("term", f"^{g.term()}$", i) for i in range(1, 8))))
+    rows = rows.withColumn("g", groups)
+    for side, first in (("left", 1), ("right", 4)):
+        parts = [F.col("g")[first + i] for i in range(3)]
+        digits = [part.rlike("^[0-9]+$") for part in parts]
+        given = F.when(~digits[0], 0).when(~digits[1], 1).when(~digits[2], 2).otherwise(3)
+        plain = lambda i: F.when(F.col(f"{side}_given") > i, F.regexp_replace(parts[i], "^0+(?=.)", "")).otherwise("0")
+        rows = rows.withColumns({f"{side}_given": given, f"{side}_wild": parts[0].isin("*", "x", "X") | parts[1].isin("*", "x", "X") | parts[2].isin("*", "x", "X")})
+        rows = rows.withColumns({f"{side}{i}": plain(i) for i in range(3)})
+
+    left, right = ([F.col(f"{side}{i}") for i in range(3)] for side in ("left", "right"))
+    operator, is_range = F.col("g")[0], F.col("g")[4] != ""
+    own = raised_part(operator, F.col("left_given"), left, F.col("left_wild"))
+    rows = rows.withColumns({
+        "up": F.when(~is_range, own).when(F.col("right_given") < 3, F.col("right_given")),
+        "is_range": is_range, "operator": F.when(is_range | (operator == ""), "=").otherwise(operator),
+        **{f"end{i}": F.when(is_range, right[i]).otherwise(left[i]) for i in range(3)},
+    })
+    up, operator, is_range = F.col("up"), F.col("operator"), F.col("is_range")
+    end = [F.col(f"end{i}") for i in range(3)]
+    next_up = [F.when(up > i + 1, end[i]).when(up == i + 1, raised(end[i])).otherwise("0") for i in range(3)]
+    compared = up.isNull()
+    lo = (F.when(compared & (operator == ">"), bound(left, 1))
+          .when(compared & operator.isin("<", "<=", "!="), start()).otherwise(bound(left, 0)))
+    hi = (F.when(up > 0, bound(next_up, 0)).when(compared & (operator == "<"), bound(end, 0))
+          .when(compared & operator.isin("<=", "="), bound(end, 1)).otherwise(endless()))
+    plain_range = ~F.col("left_wild") & ~F.col("right_wild") & (F.col("g")[0] == "") & (F.col("alone") | (F.col("ecosystem") != "NPM"))
+    ok = F.col("accepted") & F.coalesce(up >= 0, F.lit(True)) & (~is_range | plain_range)
+    return rows.select("ecosystem", "constraint", "at", lo.alias("lo"), hi.alias("hi"),
+                       F.when(compared & (operator == "!="), bound(left, 0)).alias("point"), F.coalesce(ok, F.lit(False)).alias("ok"))
+
+
+def pieces() -> Column:
+    """What the points leave of [lo, hi), in order."""
+    points = F.col("points")
+    after = lambda p: F.struct(p.major.alias("major"), p.minor.alias("minor"), p.patch.alias("patch"), F.lit(1).alias("side"))
+    cut = F.transform(F.sequence(F.lit(0), F.size(points)), lambda i: F.struct(
+        F.when(i == 0, F.col("lo")).otherwise(F.greatest("lo", after(F.get(points, i - 1)))).alias("lo"),
+        F.when(i == F.size(points), F.col("hi")).otherwise(F.least("hi", F.get(points, i))).alias("hi")))
+    return F.filter(cut, lambda x: x.lo < x.hi)
+
+
+def merged(intervals: Column) -> Column:
+    """Sorted intervals that neither overlap nor touch."""
+    def add(done: Column, x: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(last.lo.alias("lo"), F.greatest(last.hi, x.hi).alias("hi"))
+        apart = (F.size(done) == 0) | (x.lo > F.get(done, F.size(done) - 1).hi)
+        return F.when(apart, F.concat(done, F.array(x))).otherwise(F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer)))
+
+    return F.aggregate(F.array_sort(intervals), F.array().cast(BOUNDS), add)
+
+
+def parse_constraints(constraints: DataFrame) -> DataFrame:
+    """Intervals and flags of each distinct row of constraints (ecosystem, constraint).
+
+    Returns `bounds` (as sortable text), `intervals` (versions as 'M.m.p', hi null if unbounded)
+    and i_empty, i_major, i_minor, i_patch, i_dev. Null constraints are left out; blank ones allow
+    every version.
     """
-    spark = edges.sparkSession
-    path = os.path.join(ensure_checkpoint_dir(spark), f"constraints-{uuid.uuid4().hex}")
-    edges.select("ecosystem", "constraint").distinct().write.parquet(path)
-    return parse_constraints(spark.read.parquet(path))
-
-
-def annotate(edges: DataFrame, dimension: DataFrame) -> DataFrame:
+    known = constraints.select("ecosystem", "constraint").where("constraint is not null").distinct()
+    alternatives = ends(terms(known)).groupBy("ecosystem", "constraint", "at").agg(
+        F.max("lo").alias("lo"), F.min("hi").alias("hi"), F.array_sort(F.collect_set("point")).alias("points"), F.bool_and("ok").alias("ok"))
+    whole = alternatives.select("ecosystem", "constraint", "ok", pieces().alias("pieces")).groupBy("ecosystem", "constraint").agg(
+        F.flatten(F.collect_list("pieces")).alias("pieces"), F.bool_and("ok").alias("ok"))
+    anything = F.array(F.struct(start().alias("lo"), endless().alias("hi")))
+    bounds = F.when(F.col("constraint").rlike(r"^\s*$"), anything).when(F.col("ok"), merged(F.col("pieces"))).otherwise(F.array().cast(BOUNDS))
+    return with_flags(whole.select("ecosystem", "constraint", bounds.alias("bounds")))
+
+
+def with_flags(parsed: DataFrame) -> DataFrame:
+    """Add the intervals as text, and what kinds of updates they let in."""
+    bounds = F.col("bounds")
+    lowest = F.get(bounds, F.lit(0)).lo
+    line = lambda b: F.struct(b.major, b.minor)
+    version = lambda b: F.concat_ws(".", *(F.substring(b[n], 10, 1 << 30) for n in ("major", "minor", "patch")))
+    bounded = lambda x: x.hi.major != ENDLESS
+    intervals = F.transform(bounds, lambda x: F.struct(
+        version(x.lo).alias("lo"), (x.lo.side == 0).alias("lo_closed"),
+        F.when(bounded(x), version(x.hi)).alias("hi"), (bounded(x) & (x.hi.side == 1)).alias("hi_closed")))
+    one = bound([F.lit("1"), F.lit("0"), F.lit("0")], 0)
+    some = F.size(bounds) > 0
+    return parsed.select(
+        "ecosystem", "constraint", "bounds", intervals.alias("intervals"), (~some).alias("i_empty"),
+        (some & F.exists(bounds, lambda x: ~bounded(x))).alias("i_major"),
+        (some & F.exists(bounds, lambda x: (x.lo.major <= lowest.major) & (x.hi.major > lowest.major))).alias("i_minor"),
+        (some & F.exists(bounds, lambda x: (line(x.lo) <= line(lowest)) & (line(x.hi) > line(lowest)))).alias("i_patch"),
+        (some & F.forall(bounds, lambda x: x.hi <= one)).alias("i_dev"))
+
+
+def annotate(edges: DataFrame, parsed: DataFrame) -> DataFrame:
     """Put each constraint's intervals and flags on every edge.
 
-    The dimension is small (distinct strings); AQE turns this into a broadcast
-    join when its measured size is under the broadcast threshold, and otherwise
-    keeps a shuffle join, splitting skewed partitions of popular constraints.
+    The distinct constraints are few, so adaptive execution broadcasts them once it has measured
+    their size, and otherwise splits the partitions of popular ones.
     """
-    dim = dimension.select("ecosystem", "constraint", "intervals", "i_empty", "i_major",
-                           "i_minor", "i_patch", "i_dev")
-    return edges.join(dim, ["ecosystem", "constraint"], "left").select(
-        "ecosystem", "source", "version", "target", "constraint", "rank", "intervals",
-        "i_empty", "i_major", "i_minor", "i_patch", "i_dev")
+    facts = parsed.drop("bounds")
+    return edges.join(facts, ["ecosystem", "constraint"], "left").select(
+        "ecosystem", "source", "version", "target", "constraint", "rank", "intervals", "i_empty", "i_major", "i_minor", "i_patch", "i_dev")

@@ -22,8 +22,15 @@ def ts(text: str) -> F.Column:
 
 
 def micros(c: F.Column) -> F.Column:
-    """Microseconds since the epoch of a timestamp_ntz column."""
-    return F.unix_micros(c.cast("timestamp"))
+    """Microseconds from 1970-01-01 to a timestamp_ntz, whatever the session's time zone."""
+    seconds = F.unix_date(c.cast("date")).cast("bigint") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
+def instant(micros: F.Column) -> F.Column:
+    """The timestamp_ntz so many microseconds after 1970-01-01."""
+    seconds = (micros.cast("decimal(24,0)") / 1_000_000).cast("decimal(18,6)")
+    return ts("1970-01-01 00:00:00") + F.make_dt_interval(secs=seconds)
 
 
 def months_between_micros(later: F.Column, earlier: F.Column) -> F.Column:
@@ -118,7 +125,7 @@ def asof_snapshots(rel: DataFrame, start: str = STUDY_START, end: str = STUDY_EN
                 .filter((F.col("im") >= t0) & (F.col("im") < t1)))
     return expanded.select(
         "ecosystem",
-        F.timestamp_micros("im").cast("timestamp_ntz").alias("instant"),
+        instant(F.col("im")).alias("instant"),
         "package", "rank", "version", "major", "date")
 
 
@@ -126,8 +133,7 @@ def instants(spark, start: str = STUDY_START, end: str = STUDY_END,
              periods: int = SNAPSHOTS) -> DataFrame:
     """The evenly spaced instants of the study range as a small DataFrame."""
     return (spark.range(periods)
-            .select(F.timestamp_micros(instant_micros(F.col("id"), start, end, periods))
-                    .cast("timestamp_ntz").alias("instant")))
+            .select(instant(instant_micros(F.col("id"), start, end, periods)).alias("instant")))
 
 
 def ecosystem_instants(spark, ecosystems: list[str], start: str = STUDY_START,

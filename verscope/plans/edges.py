@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from verscope.functions import stats
 from verscope.operators import snapshots as snap
 from verscope.operators import versions as ver
-from verscope.operators.constraints import parse_constraints
+from verscope.operators.constraints import sortable
 from verscope.plans import releases as rp
 from verscope.plans import tables
 from verscope.sources.dump import ECOSYSTEMS
@@ -43,11 +43,8 @@ def constraint_intervals(spark: SparkSession, dump_dir: str) -> DataFrame:
 
 
 def _dialect(spark: SparkSession, dump_dir: str, ecosystem: str) -> DataFrame:
-    # The dimension of one ecosystem: the filter is pushed below the distinct.
-    edges = tables.converted_edges(spark, dump_dir)
-    c = edges.filter(F.col("ecosystem") == ecosystem).select("ecosystem", "constraint").distinct()
-    return parse_constraints(c).select("constraint", "intervals", "i_empty", "i_major",
-                                       "i_minor", "i_patch", "i_dev")
+    dimension = constraint_intervals(spark, dump_dir)
+    return dimension.where(F.col("ecosystem") == ecosystem).drop("ecosystem")
 
 
 def cargo_constraints(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -311,9 +308,8 @@ def allowed_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     rels = rel.select("ecosystem", F.col("package").alias("target"),
                       F.lit(None).cast("string").alias("constraint"), F.lit(None).cast("int").alias("i"),
                       F.lit(None).cast("string").alias("end"),
-                      F.struct(F.col("major").alias("major"), F.col("minor").alias("minor"),
-                               F.col("patch").alias("patch"),
-                               F.lit(0).cast("bigint").alias("side")).alias("k"),
+                      F.struct(*(sortable(F.col(part).cast("string")).alias(part) for part in ("major", "minor", "patch")),
+                               F.lit(0).alias("side")).alias("k"),
                       F.lit(1).alias("kind"))
     allk = events.unionByName(rels, allowMissingColumns=False)
     w = (Window.partitionBy("ecosystem", "target").orderBy("k", "kind")

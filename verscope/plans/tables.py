@@ -7,58 +7,31 @@ prunes every column an analysis does not need.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verscope.operators import cleaning, versions
-from verscope.operators.constraints import annotate, constraint_dimension
+from verscope.operators.constraints import annotate, parse_constraints
 from verscope.sources import dump
 
-_PLANS: dict = {}
-
-
-def _reuse(fn):
-    """Reuse one lazy DataFrame per (session, dump folder, stage).
-
-    Only the analysed logical plan is shared, so building an analysis does not
-    re-analyse the stage plans it starts from; no data is cached, and every
-    action still reads the tables afresh. The one exception is the distinct
-    constraint table, written once per session and folder before parsing.
-    """
-    @functools.wraps(fn)
-    def wrapper(spark: SparkSession, dump_dir: str) -> DataFrame:
-        key = (id(spark), spark.sparkContext.applicationId, dump_dir, fn.__name__)
-        if key not in _PLANS:
-            _PLANS[key] = fn(spark, dump_dir)
-        return _PLANS[key]
-    return wrapper
-
-
-@_reuse
 def extract_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     return cleaning.extract_releases(dump.read_versions(spark, dump_dir))
 
 
-@_reuse
 def extract_dependencies(spark: SparkSession, dump_dir: str) -> DataFrame:
     return cleaning.extract_dependencies(dump.read_dependencies(spark, dump_dir),
                                          extract_releases(spark, dump_dir))
 
 
-@_reuse
 def extract_repositories(spark: SparkSession, dump_dir: str) -> DataFrame:
     return cleaning.extract_repositories(dump.read_projects(spark, dump_dir),
                                          extract_releases(spark, dump_dir))
 
 
-@_reuse
 def convert_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     return versions.convert_releases(extract_releases(spark, dump_dir))
 
 
-@_reuse
 def releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Converted releases dated on or after 1990 (ranks not renumbered)."""
     return versions.plausible(convert_releases(spark, dump_dir))
@@ -77,33 +50,24 @@ def kept_edges(extracted: DataFrame, rel: DataFrame) -> DataFrame:
 
 def convert_dependencies_from(extracted: DataFrame, rel: DataFrame) -> DataFrame:
     edges = kept_edges(extracted, rel)
-    return annotate(edges, constraint_dimension(edges))
+    return annotate(edges, parse_constraints(edges))
 
 
-@_reuse
 def converted_edges(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Kept edges with the source rank, before the constraint annotation."""
     return kept_edges(extract_dependencies(spark, dump_dir), convert_releases(spark, dump_dir))
 
 
-@_reuse
 def convert_dependencies(spark: SparkSession, dump_dir: str) -> DataFrame:
     return annotate(converted_edges(spark, dump_dir), constraints(spark, dump_dir))
 
 
-@_reuse
 def convert_repositories(spark: SparkSession, dump_dir: str) -> DataFrame:
     known = convert_releases(spark, dump_dir).select("ecosystem", "package").distinct()
     return (extract_repositories(spark, dump_dir).dropna()
             .join(known, ["ecosystem", "package"], "left_semi"))
 
 
-@_reuse
 def constraints(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Distinct constraints of converted edges with their intervals and flags."""
-    return constraint_dimension(converted_edges(spark, dump_dir))
-
-
-def constraint_dimension_for(edges: DataFrame) -> DataFrame:
-    """The parsed constraint dimension of a set of edges, internal bounds included."""
-    return constraint_dimension(edges)
+    return parse_constraints(converted_edges(spark, dump_dir))
