@@ -76,7 +76,7 @@ def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def per_batch(
-    docs: DataFrame, keep: list[str], schema: str, report: Callable[[], Callable[[list[bytes]], Iterable[tuple]]]
+    docs: DataFrame, keep: list[str], schema: str, report: Callable[[], Callable[[Iterator[bytes]], Iterable[tuple]]]
 ) -> DataFrame:
     """The columns to keep, and what report()(texts) returns, in order, for the rows of a batch.
 
@@ -91,7 +91,7 @@ def per_batch(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = report()
         for batch in batches:
-            found = list(zip(*judge(list(texts(batch))))) or [()] * len(types)
+            found = list(zip(*judge(texts(batch)))) or [()] * len(types)
             columns = [batch.column(name) for name in keep]
             columns += [pa.array(values, kind) for values, kind in zip(found, types)]
             yield pa.RecordBatch.from_arrays(columns, names)

@@ -35,7 +35,7 @@ LEVEL = 3
 #: Uncompressed bytes of ids in one block, about.
 BLOCK_BYTES = 4_000_000
 #: Words whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 BLOCKS = (
     "file int, start long, dictionary string, doc_ids array<long>, counts array<int>, ends array<long>, payload binary"
 )

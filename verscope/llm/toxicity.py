@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 from re import compile as pattern
 
 import numpy as np
@@ -180,7 +181,7 @@ def tagged(docs: DataFrame, keep: list[str], field: Field) -> DataFrame:
     def judge():
         emission = Remembered(field.emission, REMEMBERED).__getitem__
 
-        def some(texts: list[bytes]) -> Iterator[tuple]:
+        def some(texts: tuple[bytes, ...]) -> Iterator[tuple]:
             rows = [chains(np.fromiter(map(emission, text.translate(FOLD).split()), float)) for text in texts]
             ends = np.cumsum([len(row) for row in rows])
             chances = marginals(np.concatenate(rows), field.moves)
@@ -189,11 +190,7 @@ def tagged(docs: DataFrame, keep: list[str], field: Field) -> DataFrame:
                 score = float(own.max(initial=0.0))
                 yield score, spans(text, own > 0.5) if score > 0.5 else []
 
-        def all_of(texts: list[bytes]) -> Iterator[tuple]:
-            for first in range(0, len(texts), TOGETHER):
-                yield from some(texts[first : first + TOGETHER])
-
-        return all_of
+        return lambda texts: chain.from_iterable(map(some, batched(texts, TOGETHER)))
 
     return per_batch(docs, keep, "score double, spans array<struct<start:int,end:int>>", judge)
 
