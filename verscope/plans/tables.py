@@ -14,6 +14,7 @@ from verscope.operators import cleaning, versions
 from verscope.operators.constraints import annotate, parse_constraints
 from verscope.sources import dump
 
+
 def extract_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     return cleaning.extract_releases(dump.read_versions(spark, dump_dir))
 
