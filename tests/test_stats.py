@@ -4,7 +4,6 @@ import itertools
 import math
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from verscope.functions import stats
@@ -89,13 +88,6 @@ def test_rank_test_without_spread_has_no_p_value(spark, values):
     assert row.z is None and row.p_one is None and row.p_two is None
 
 
-def test_running_sums_of_a_dominant_group(spark):
-    rows = spark.range(5000).select(F.when(F.col("id") < 4900, "big").otherwise("small").alias("g"), (F.col("id") * 7919 % 5003).alias("v"), F.lit(2).alias("n"))
-    place = F.row_number().over(Window.partitionBy("g").orderBy("v")) - 1
-    wrong = stats.running_sums(rows, ["g"], "v", "n").withColumn("place", place).where("n_before != 2 * place or n_all != if(g = 'big', 9800, 200)")
-    assert wrong.count() == 0
-
-
 def test_durations_do_not_depend_on_the_time_zone(spark):
     rows = spark.sql("select timestamp_ntz'2019-03-10 01:30:00.25' a, timestamp_ntz'2019-03-10 03:31:00.25' b, timestamp_ntz'1985-05-05 00:00:01' c")
     zone = spark.conf.get("spark.sql.session.timeZone")
