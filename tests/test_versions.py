@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from verscope.plans import releases, tables
 from verscope.operators import snapshots, versions
 
 D = dt.datetime
@@ -81,3 +82,20 @@ def test_asof_matches_naive_join(spark):
     assert inst.count() == 30
     last = inst.agg(F.max("instant")).collect()[0][0]
     assert last == D(2020, 1, 1)
+
+
+def test_release_type_mix_equals_a_count_by_major_part(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    expected, last = {}, {}
+    for r in tables.convert_releases(spark, folder).orderBy("ecosystem", "package", "rank").collect():
+        before = last.get((r.ecosystem, r.package))
+        last[r.ecosystem, r.package] = r
+        if before:
+            kind = "major" if r.major != before.major else "minor" if r.minor != before.minor else "patch"
+            counts = expected.setdefault((r.ecosystem, "0.y.z" if r.major == 0 else ">=1.0.0"), {"major": 0, "minor": 0, "patch": 0})
+            counts[kind] += 1
+    found = {(r.ecosystem, r.phase): r for r in releases.release_type_mix(spark, folder).collect()}
+    assert found.keys() == expected.keys()
+    for key, counts in expected.items():
+        assert found[key].releases == sum(counts.values())
+        assert all(abs(found[key][kind] - n / found[key].releases) < 1e-12 for kind, n in counts.items())

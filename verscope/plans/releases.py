@@ -44,7 +44,7 @@ def version_deltas(spark: SparkSession, dump_dir: str) -> DataFrame:
 
 def release_type_mix(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Share of major, minor and patch releases per ecosystem and phase; first releases are left out."""
-    phase = F.when(F.col("major") == 0, "0.y.z").otherwise(">=1.0.0").alias("phase")
+    phase = F.when(F.col("version").rlike(r"^[vV]?0+\."), "0.y.z").otherwise(">=1.0.0").alias("phase")
     later = version_deltas(spark, dump_dir).where("release_type != 'initial'")
     share = lambda kind: (F.count_if(F.col("release_type") == kind) / F.count("*")).alias(kind)
     return later.groupBy("ecosystem", phase).agg(F.count("*").alias("releases"), *map(share, ("major", "minor", "patch")))
