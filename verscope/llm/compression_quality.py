@@ -8,6 +8,8 @@ text compresses at all, which gives away endless repetition.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +19,22 @@ from verscope.llm.shared import held_out, labelled_sample, per_text, table
 
 #: Labelled documents of each kind that are read for training, about; half of them make the dictionaries.
 SAMPLE_DOCS = 3_000
-#: A text's first bytes suffice to train a dictionary; scores always use whole texts.
+#: A dictionary learns from one piece of each text, of so many bytes, that may lie anywhere in it.
+#: Scores always use whole texts.
 SAMPLE_BYTES = 2_000
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
 GOOD = 0.3
 
 
+def piece(text: bytes) -> bytes:
+    start = crc32(text) % max(1, len(text) - SAMPLE_BYTES + 1)
+    return text[start : start + SAMPLE_BYTES]
+
+
 def dictionary(texts: list[bytes]) -> bytes:
     """A dictionary of what the texts share; their own bytes if they are too few to train one."""
-    samples = [text[:SAMPLE_BYTES] for text in texts if text]
+    samples = [piece(text) for text in texts if text]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
