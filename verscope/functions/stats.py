@@ -1,7 +1,8 @@
 """Grouped statistics as DataFrame transformations.
 
-No sample is collected to the driver. Rank statistics first aggregate to one row
-per distinct value and group, so every window runs over distinct values only.
+No sample is collected to the driver. Every statistic that needs an order first counts
+the distinct values of a group. Their running totals come from `running_totals`, which
+splits a group into ranges of values, so a group of any size is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,19 +15,69 @@ from pyspark.sql import functions as F
 SUMMARY_COLUMNS = ["n", "mean", "std", "min", "q25", "median", "q75", "max"]
 
 
-def describe(df: DataFrame, by: list[str], value: str) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles (linear interpolation), max.
+def value_range(value: F.Column) -> F.Column:
+    """A number that never falls while the value rises: about 32 ranges for each doubling."""
+    return F.signum(value) * F.floor(32 * F.log2(1 + F.abs(value)))
+
 
-    Quartiles use Spark's exact `percentile`, which interpolates at p(n - 1).
+def running_totals(rows: DataFrame, by: list[str], value: str, columns: list[str]) -> DataFrame:
+    """Adds `upto_x` and `all_x` for each column x: its sum up to a row's value, and in the group.
+
+    `rows` has one row per group and value. Sums run inside each range of values; what the
+    ranges before hold comes from a small table of one row per range.
     """
-    v = F.col(value).cast("double")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (df.filter(F.col(value).isNotNull())
+    ranged = rows.withColumn("range", value_range(F.col(value)))
+    group, inside = Window.partitionBy(*by), Window.partitionBy(*by, "range").orderBy(value)
+    totals = ranged.groupBy(*by, "range").agg(*(F.sum(c).alias(f"upto_{c}") for c in columns))
+    totals = totals.select(
+        *by, "range",
+        *((F.sum(f"upto_{c}").over(group.orderBy("range")) - F.col(f"upto_{c}")).alias(f"before_{c}") for c in columns),
+        *(F.sum(f"upto_{c}").over(group).alias(f"all_{c}") for c in columns))
+    joined = ranged.join(totals, [*by, "range"])
+    upto = {f"upto_{c}": F.col(f"before_{c}") + F.sum(c).over(inside) for c in columns}
+    return joined.withColumns(upto).drop("range", *(f"before_{c}" for c in columns))
+
+
+def counted(df: DataFrame, by: list[str], value: str) -> DataFrame:
+    """How often (`n`) each value (`v`, a double) occurs in its group; nulls are left out."""
+    v = F.col(value).cast("double").alias("v")
+    return df.filter(F.col(value).isNotNull()).groupBy(*by, v).agg(F.count(F.lit(1)).alias("n"))
+
+
+def quantile(p: F.Column | float) -> F.Column:
+    """Aggregate over counted values with running totals: linear interpolation at p(n - 1)."""
+    place = p * (F.col("all_n") - 1)
+    at = lambda i: F.max(F.when((F.col("upto_n") - F.col("n") <= i) & (i < F.col("upto_n")), F.col("v")))
+    share = F.max(place - F.floor(place))
+    return at(F.floor(place)) * (1 - share) + at(F.ceil(place)) * share
+
+
+def describe(df: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles (linear interpolation), max."""
+    values = counted(df, by, value).withColumn("s", F.col("v") * F.col("n"))
+    mean = F.col("all_s") / F.col("all_n")
+    square = F.sum(F.col("n") * (F.col("v") - mean) * (F.col("v") - mean))
+    return (running_totals(values, by, "v", ["n", "s"])
             .groupBy(*by)
-            .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                 F.min(v).alias("min"), q.alias("q"), F.max(v).alias("max"))
-            .select(*by, "n", "mean", "std", "min", F.col("q")[0].alias("q25"),
-                    F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max"))
+            .agg(F.max("all_n").alias("n"), F.max(mean).alias("mean"),
+                 F.when(F.max("all_n") > 1, F.sqrt(square / (F.max("all_n") - 1))).alias("std"),
+                 F.min("v").alias("min"), quantile(0.25).alias("q25"), quantile(0.5).alias("median"),
+                 quantile(0.75).alias("q75"), F.max("v").alias("max")))
+
+
+def letter_values(df: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Quantiles at 2^-k and 1 - 2^-k for each depth k with 2^k <= n; depth 1, the median, always."""
+    values = running_totals(counted(df, by, value), by, "v", ["n"])
+    # A value answers for the depths whose places it holds: few rows come out of each.
+    depths = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(F.bin("all_n")) - 1))
+    first, last = F.col("upto_n") - F.col("n"), F.col("upto_n") - 1
+    holds = lambda place: (F.floor(place) <= last) & (F.ceil(place) >= first)
+    low = lambda k: F.pow(F.lit(2.0), -k) * (F.col("all_n") - 1)
+    high = lambda k: (1 - F.pow(F.lit(2.0), -k)) * (F.col("all_n") - 1)
+    rows = values.withColumn("depth", F.explode(F.filter(depths, lambda k: holds(low(k)) | holds(high(k)))))
+    p = F.pow(F.lit(2.0), -F.col("depth"))
+    return rows.groupBy(*by, "depth").agg(
+        F.max("all_n").alias("n"), quantile(p).alias("lower"), quantile(1 - p).alias("upper"))
 
 
 def mean_median(df: DataFrame, by: list[str], value: str) -> DataFrame:
@@ -40,45 +91,38 @@ def mean_median(df: DataFrame, by: list[str], value: str) -> DataFrame:
 def ecdf(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Packages per distinct value and the cumulative share up to it."""
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("packages"))
-    running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(*by)
-    return counts.withColumn(
-        "cum_share", F.sum("packages").over(running) / F.sum("packages").over(total))
+    return running_totals(counts, by, value, ["packages"]).select(
+        *by, value, "packages", (F.col("upto_packages") / F.col("all_packages")).alias("cum_share"))
 
 
 def kaplan_meier(df: DataFrame, by: list[str], duration: str, observed: str) -> DataFrame:
     """Right-censored survival curve: one row per group and distinct duration.
 
     at_risk counts durations at or beyond t; survival is the running product of
-    `1 - events / at_risk`, computed as a guarded sum of logs, since a factor can be 0.
+    `1 - events / at_risk`, computed as a sum of logs. A factor is 0 only at a group's
+    last duration, which then has no one left.
     """
     per_time = (df.groupBy(*by, F.col(duration).alias("t"))
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.count_if(F.col(observed)).cast("bigint").alias("events")))
-    after = Window.partitionBy(*by).orderBy(F.col("t").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    upto = Window.partitionBy(*by).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = F.col("all_n") - F.col("upto_n") + F.col("n")
     factor = 1 - F.col("events") / F.col("at_risk")
-    return (per_time
-            .withColumn("at_risk", F.sum("n").over(after))
-            .withColumn("zero", F.max((factor <= 0).cast("int")).over(upto))
-            .withColumn("logs", F.sum(F.when(factor > 0, F.log(factor)).otherwise(0.0)).over(upto))
-            .withColumn("survival", F.when(F.col("zero") == 1, F.lit(0.0))
-                        .otherwise(F.exp("logs")))
-            .select(*by, "t", "at_risk", "events", "survival"))
+    risks = (running_totals(per_time, by, "t", ["n"])
+             .select(*by, "t", "events", at_risk.alias("at_risk"))
+             .withColumn("log", F.when(factor > 0, F.log(factor)).otherwise(0.0)))
+    survival = F.when(F.col("events") == F.col("at_risk"), 0.0).otherwise(F.exp("upto_log"))
+    return running_totals(risks, by, "t", ["log"]).select(*by, "t", "at_risk", "events", survival.alias("survival"))
 
 
 def survival_at(curve: DataFrame, by: list[str], times: list[float]) -> DataFrame:
-    """Value of each group's survival step function at the given times (1 before start)."""
-    marks = F.array(*[F.lit(float(t)) for t in times])
-    grid = curve.select(*by).distinct().select(*by, F.explode(marks).alias("mark"))
-    joined = (grid.join(curve, by, "left")
-              .where(F.col("t").isNull() | (F.col("t") <= F.col("mark")))
-              .groupBy(*by, "mark")
-              .agg(F.max_by("survival", "t").alias("s")))
-    return (grid.join(joined, by + ["mark"], "left")
-            .select(*by, F.col("mark").alias("t"),
-                    F.coalesce(F.col("s"), F.lit(1.0)).alias("survival")))
+    """Value of each group's survival step function at the given times (1 before start).
+
+    Curves never rise, so the value at a time is the lowest one up to it.
+    """
+    lowest = [F.min(F.when(F.col("t") <= t, F.col("survival"))) for t in times]
+    marks = F.array(*(F.struct(F.lit(float(t)).alias("t"), F.coalesce(low, F.lit(1.0)).alias("survival"))
+                      for t, low in zip(times, lowest)))
+    return curve.groupBy(*by).agg(marks.alias("marks")).select(*by, F.inline("marks"))
 
 
 def normal_tail(z: F.Column) -> F.Column:
@@ -110,8 +154,7 @@ def rank_tests(df: DataFrame, by: list[str], side: str, value: str) -> DataFrame
             .groupBy(*by, F.col(value).cast("double").alias("v"))
             .agg(F.count_if(F.col(side)).cast("double").alias("a"),
                  F.count_if(~F.col(side)).cast("double").alias("b")))
-    below = Window.partitionBy(*by).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("b_below", F.coalesce(F.sum("b").over(below), F.lit(0.0)))
+    hist = running_totals(hist, by, "v", ["b"]).withColumn("b_below", F.col("upto_b") - F.col("b"))
     agg = (hist.groupBy(*by)
            .agg(F.sum("a").alias("m"), F.sum("b").alias("nb"),
                 F.sum(F.col("a") * (F.col("b_below") + F.col("b") / 2.0)).alias("u_gt"),
@@ -171,28 +214,18 @@ def fisher_exact(df: DataFrame, by: list[str]) -> DataFrame:
 
 def box_summary(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Box-plot numbers: quartiles, 1.5 IQR whiskers and the count of outliers."""
-    v = F.col(value).cast("double")
-    base = df.filter(F.col(value).isNotNull()).select(*by, v.alias("v"))
-    q = (base.groupBy(*by)
-         .agg(F.count("v").alias("n"),
-              F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-         .select(*by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
-         .withColumn("iqr", F.col("q3") - F.col("q1")))
+    values = counted(df, by, value)
+    quartiles = running_totals(values, by, "v", ["n"]).groupBy(*by).agg(
+        F.max("all_n").alias("total"), quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"))
+    boxes = quartiles.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    whiskers = (base.join(q, by)
-                .groupBy(*by)
-                .agg(F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("whisker_lo"),
-                     F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("whisker_hi"),
-                     F.first("n").alias("n_"), F.first("q1").alias("q1_"),
-                     F.first("median").alias("median_"), F.first("q3").alias("q3_"),
-                     F.first("iqr").alias("iqr_"),
-                     F.count_if((F.col("v") < lo_fence) | (F.col("v") > hi_fence))
-                     .cast("bigint").alias("outliers")))
-    return whiskers.select(*by, F.col("n_").alias("n"), F.col("q1_").alias("q1"),
-                           F.col("median_").alias("median"), F.col("q3_").alias("q3"),
-                           F.col("iqr_").alias("iqr"), "whisker_lo", "whisker_hi", "outliers")
+    outside = (F.col("v") < lo_fence) | (F.col("v") > hi_fence)
+    return (values.join(boxes, by)
+            .groupBy(*by, F.col("total").alias("n"), "q1", "median", "q3", "iqr")
+            .agg(F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("whisker_lo"),
+                 F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("whisker_hi"),
+                 F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("outliers")))
 
 
 def approx_quartiles(df: DataFrame, by: list[str], value: str, accuracy: int = 10000) -> DataFrame:
