@@ -97,3 +97,23 @@ def test_durations_do_not_depend_on_the_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row.d == 121 * 60 * 1_000_000 and str(row.c) == "1985-05-05 00:00:01"
+
+
+def test_letter_values(spark):
+    rows = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4, 10)] + [("b", 5.0)], "g string, v double")
+    got = {(r.g, r.depth): (r.n, r.lower, r.upper) for r in stats.letter_values(rows, ["g"], "v").collect()}
+    assert got == {("a", 1): (5, 3.0, 3.0), ("a", 2): (5, 2.0, 4.0), ("b", 1): (1, 5.0, 5.0)}
+
+
+def test_summaries_of_a_dominant_group(spark):
+    """Values of both signs and many sizes, so that they fall into many ranges."""
+    import numpy as np
+
+    values = np.round(np.random.default_rng(3).normal(0, 1, 4000) ** 5, 3)
+    rows = spark.createDataFrame([("big", float(v)) for v in values] + [("small", 2.0), ("small", None)], "g string, v double")
+    got = {r.g: r for r in stats.describe(rows, ["g"], "v").collect()}
+    want = [len(values), values.mean(), values.std(ddof=1), values.min(), *np.quantile(values, [0.25, 0.5, 0.75]), values.max()]
+    assert np.allclose(got["big"][1:], want, rtol=1e-9, atol=1e-12)
+    assert tuple(got["small"][1:]) == (1, 2.0, None, 2.0, 2.0, 2.0, 2.0, 2.0)
+    shares = {r.v: r.cum_share for r in stats.ecdf(rows.where("g = 'big'"), ["g"], "v").collect()}
+    assert all(abs(share - (values <= v).mean()) < 1e-12 for v, share in shares.items())

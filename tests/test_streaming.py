@@ -19,7 +19,7 @@ def test_batches_and_restart_match_batch_job(spark, data_dir):
     parts = [rows[i:i + chunk] for i in range(0, len(rows), chunk)]
 
     def add(i):
-        spark.createDataFrame(parts[i], st.VERSION_SCHEMA).coalesce(1).write.parquet(
+        spark.createDataFrame(parts[i], st.VERSIONS).coalesce(1).write.parquet(
             os.path.join(feed, f"part{i}"))
 
     def glob():

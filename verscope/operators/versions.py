@@ -14,7 +14,7 @@ from verscope.operators.cleaning import drop_spam
 
 # A version wholly matches: optional v/V, three dot-separated runs of ASCII digits,
 # then an optional non-empty suffix (prerelease tag, build tag, extra parts, spaces).
-VERSION_PATTERN = r"^[vV]?([0-9]+)\.([0-9]+)\.([0-9]+)(.+)?\z"
+VERSION_PATTERN = r"(?s)^[vV]?([0-9]+)\.([0-9]+)\.([0-9]+)(.+)?\z"
 
 # Releases dated before this instant are implausible and left out of the analyses.
 PLAUSIBLE_SINCE = "1990-01-01 00:00:00"

@@ -68,6 +68,11 @@ def compare_boxes(spark: SparkSession, dump_dir: str) -> DataFrame:
     return stats.box_summary(phase_metrics(spark, dump_dir), ["metric", "ecosystem", "phase"], "value")
 
 
+def letter_values(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Median, fourths, eighths and so on of every per-phase metric, far into both tails."""
+    return stats.letter_values(phase_metrics(spark, dump_dir), ["metric", "ecosystem", "phase"], "value")
+
+
 def approx_compare_quantiles(spark: SparkSession, dump_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles of every per-phase metric, rank error at most n / accuracy.
 

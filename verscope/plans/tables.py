@@ -1,5 +1,6 @@
 """The stage tables of the pipeline, built lazily from a dump directory.
 
+A folder that `run_stages` has written serves as well: its tables are then read as they are.
 Each function returns a DataFrame plan; nothing runs until an action. Analyses
 start from these, so Catalyst sees the whole plan from the Parquet scans on and
 prunes every column an analysis does not need.
@@ -7,6 +8,10 @@ prunes every column an analysis does not need.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +20,35 @@ from verscope.operators.constraints import annotate, parse_constraints
 from verscope.sources import dump
 
 
+def stage(name: str) -> Callable:
+    """For a function that derives a table from the dump: reads the table instead if the folder holds it."""
+    def wrap(derive: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @wraps(derive)
+        def table(spark: SparkSession, folder: str) -> DataFrame:
+            written = dump.existing_ecosystems(spark, os.path.join(folder, name))
+            return dump.read_stage(spark, folder, name) if written else derive(spark, folder)
+        return table
+    return wrap
+
+
+@stage("extract_releases")
 def extract_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     return cleaning.extract_releases(dump.read_versions(spark, dump_dir))
 
 
+@stage("extract_dependencies")
 def extract_dependencies(spark: SparkSession, dump_dir: str) -> DataFrame:
     return cleaning.extract_dependencies(dump.read_dependencies(spark, dump_dir),
                                          extract_releases(spark, dump_dir))
 
 
+@stage("extract_repositories")
 def extract_repositories(spark: SparkSession, dump_dir: str) -> DataFrame:
     return cleaning.extract_repositories(dump.read_projects(spark, dump_dir),
                                          extract_releases(spark, dump_dir))
 
 
+@stage("releases")
 def convert_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     return versions.convert_releases(extract_releases(spark, dump_dir))
 
@@ -59,10 +79,12 @@ def converted_edges(spark: SparkSession, dump_dir: str) -> DataFrame:
     return kept_edges(extract_dependencies(spark, dump_dir), convert_releases(spark, dump_dir))
 
 
+@stage("dependencies")
 def convert_dependencies(spark: SparkSession, dump_dir: str) -> DataFrame:
     return annotate(converted_edges(spark, dump_dir), constraints(spark, dump_dir))
 
 
+@stage("repositories")
 def convert_repositories(spark: SparkSession, dump_dir: str) -> DataFrame:
     known = convert_releases(spark, dump_dir).select("ecosystem", "package").distinct()
     return (extract_repositories(spark, dump_dir).dropna()

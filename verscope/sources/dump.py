@@ -1,67 +1,84 @@
 """Readers for the registry dump and writers for the stage tables.
 
 The dump holds three tables: published versions, declared dependencies and project
-records with repository fields. Columns are selected by name so extra columns in
-the files never leak into the jobs, and Parquet prunes everything else at the scan.
+records with repository fields, as Parquet or CSV. Columns are selected by name so extra
+columns in the files never leak into the jobs, and Parquet prunes everything else at the scan.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 # The four registries studied, in the order reports list them.
 ECOSYSTEMS = ["Cargo", "NPM", "Packagist", "Rubygems"]
 
-VERSION_COLUMNS = ["id", "platform", "project_name", "project_id", "number",
-                   "published_timestamp", "created_timestamp", "updated_timestamp"]
-DEPENDENCY_COLUMNS = ["id", "platform", "project_name", "project_id", "version_number",
-                      "version_id", "dependency_name", "dependency_platform",
-                      "dependency_kind", "optional_dependency", "dependency_requirements",
-                      "dependency_project_id"]
-PROJECT_COLUMNS = ["id", "platform", "name", "created_timestamp", "repository_host_type",
-                   "repository_url", "repository_created_timestamp",
-                   "dependent_projects_count", "dependent_repositories_count",
-                   "repository_stars_count", "repository_forks_count",
-                   "repository_watchers_count", "repository_open_issues_count",
-                   "repository_contributors_count", "repository_size"]
+VERSIONS = """id bigint, platform string, project_name string, project_id bigint, number string,
+    published_timestamp timestamp_ntz, created_timestamp timestamp_ntz, updated_timestamp timestamp_ntz"""
+DEPENDENCIES = """id bigint, platform string, project_name string, project_id bigint,
+    version_number string, version_id bigint, dependency_name string, dependency_platform string,
+    dependency_kind string, optional_dependency boolean, dependency_requirements string,
+    dependency_project_id bigint"""
+PROJECTS = """id bigint, platform string, name string, created_timestamp timestamp_ntz,
+    repository_host_type string, repository_url string, repository_created_timestamp timestamp_ntz,
+    dependent_projects_count bigint, dependent_repositories_count bigint,
+    repository_stars_count bigint, repository_forks_count bigint, repository_watchers_count bigint,
+    repository_open_issues_count bigint, repository_contributors_count bigint, repository_size bigint"""
 
 
-def _read(spark: SparkSession, dump_dir: str, name: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(os.path.join(dump_dir, f"{name}.parquet")).select(*columns)
+def listing(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A dump table from CSV files as published, its columns found by their headers.
+
+    An empty field is null, and times may end in ' UTC'. All other text stays as it is, line
+    breaks included, so a file is read by one task: a large table should come in many files.
+    """
+    rows = spark.read.csv(path, header=True, multiLine=True, lineSep="\n", escape='"',
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    headers = {header.strip().lower().replace(" ", "_"): header for header in rows.columns}
+
+    def value(field: StructField) -> Column:
+        text = F.col(f"`{headers[field.name]}`")
+        if isinstance(field.dataType, TimestampNTZType):
+            text = F.regexp_replace(text, " UTC$", "")
+        return text.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(value, StructType.fromDDL(schema)))
+
+
+def _read(spark: SparkSession, dump_dir: str, name: str, schema: str) -> DataFrame:
+    if f"{name}.csv" in listing(spark, dump_dir):
+        return read_csv(spark, os.path.join(dump_dir, f"{name}.csv"), schema)
+    return spark.read.schema(schema).parquet(os.path.join(dump_dir, f"{name}.parquet"))
 
 
 def read_versions(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Version records of the dump (one row per published version)."""
-    return _read(spark, dump_dir, "dump_versions", VERSION_COLUMNS)
+    return _read(spark, dump_dir, "dump_versions", VERSIONS)
 
 
 def read_dependencies(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Declared dependencies of the dump (one row per declaration)."""
-    return _read(spark, dump_dir, "dump_dependencies", DEPENDENCY_COLUMNS)
+    return _read(spark, dump_dir, "dump_dependencies", DEPENDENCIES)
 
 
 def read_projects(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Project records of the dump with their repository fields."""
-    return _read(spark, dump_dir, "dump_projects", PROJECT_COLUMNS)
+    return _read(spark, dump_dir, "dump_projects", PROJECTS)
 
 
 def existing_ecosystems(spark: SparkSession, table_dir: str) -> set[str]:
     """Ecosystems that already have a partition under a stage table directory."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return set()
-    found = set()
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("ecosystem="):
-            found.add(name.split("=", 1)[1])
-    return found
+    return {name.split("=", 1)[1] for name in listing(spark, table_dir) if name.startswith("ecosystem=")}
 
 
 def missing_ecosystems(spark: SparkSession, out_dir: str, tables: list[str]) -> list[str]:
@@ -90,5 +107,6 @@ def write_stage(df: DataFrame, out_dir: str, table: str, ecosystems: list[str])
 
 
 def read_stage(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """Read a stage table written by write_stage."""
-    return spark.read.parquet(os.path.join(out_dir, table))
+    """Read a stage table written by write_stage, its ecosystem first."""
+    rows = spark.read.parquet(os.path.join(out_dir, table))
+    return rows.select("ecosystem", *(c for c in rows.columns if c != "ecosystem"))

@@ -19,20 +19,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (LongType, StringType, StructField, StructType,
-                               TimestampNTZType)
 
 from verscope.operators import cleaning, versions
 from verscope.plans import releases as rp
 from verscope.session import ensure_checkpoint_dir
-
-VERSION_SCHEMA = StructType([
-    StructField("id", LongType()), StructField("platform", StringType()),
-    StructField("project_name", StringType()), StructField("project_id", LongType()),
-    StructField("number", StringType()), StructField("published_timestamp", TimestampNTZType()),
-    StructField("created_timestamp", TimestampNTZType()),
-    StructField("updated_timestamp", TimestampNTZType()),
-])
+from verscope.sources.dump import VERSIONS, listing
 
 KEY = ["ecosystem", "package", "major", "minor", "patch"]
 
@@ -47,18 +38,8 @@ def stable_latest(records: DataFrame) -> DataFrame:
 
 
 def _epochs(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+    """Epochs written so far. A stream starts the next one only when the last is complete."""
+    return sorted(int(name.split("=", 1)[1]) for name in listing(spark, table_dir) if name.startswith("epoch="))
 
 
 def current_keyed(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
@@ -92,7 +73,7 @@ def maintain(spark: SparkSession, records_path: str, work_dir: str,
              max_files: int = 1) -> str:
     """Run the stream over the records available now; returns the keyed table folder."""
     table_dir = os.path.join(work_dir, "keyed")
-    stream = (spark.readStream.schema(VERSION_SCHEMA).option("maxFilesPerTrigger", max_files)
+    stream = (spark.readStream.schema(VERSIONS).option("maxFilesPerTrigger", max_files)
               .parquet(records_path))
     query = (stream.writeStream.foreachBatch(upsert_batch(table_dir))
              .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
@@ -112,7 +93,7 @@ def streaming_release_ranks(spark: SparkSession, dump_dir: str) -> DataFrame:
                          _work_dir(spark, "release-ranks"))
     keyed = current_keyed(spark, table_dir)
     if keyed is None:
-        keyed = stable_latest(spark.createDataFrame([], VERSION_SCHEMA))
+        keyed = stable_latest(spark.createDataFrame([], VERSIONS))
     return ranked(keyed)
 
 
