@@ -222,6 +222,21 @@ def with_flags(parsed: DataFrame) -> DataFrame:
         (some & F.forall(bounds, lambda x: x.hi <= one)).alias("i_dev"))
 
 
+def admits(bounds: Column, version: Column) -> Column:
+    """Whether a constraint's bounds hold a version, given as a bound of side 0."""
+    return F.exists(bounds, lambda x: (x.lo <= version) & (version < x.hi))
+
+
+def admits_earlier(bounds: Column, version: Column) -> Column:
+    """Whether a constraint's bounds hold any version below this one."""
+    def lowest(lo: Column) -> Column:
+        after = sortable(raised(F.substring(lo.patch, 10, 1 << 30)))
+        patch = F.when(lo.side == 1, after).otherwise(lo.patch)
+        return F.struct(lo.major.alias("major"), lo.minor.alias("minor"), patch.alias("patch"), F.lit(0).alias("side"))
+
+    return F.exists(bounds, lambda x: (lowest(x.lo) < version) & (lowest(x.lo) < x.hi))
+
+
 def annotate(edges: DataFrame, parsed: DataFrame) -> DataFrame:
     """Put each constraint's intervals and flags on every edge.
 

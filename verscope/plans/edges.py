@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from verscope.functions import stats
 from verscope.operators import snapshots as snap
 from verscope.operators import versions as ver
-from verscope.operators.constraints import sortable
+from verscope.operators.constraints import admits, admits_earlier, bound, sortable
 from verscope.plans import releases as rp
 from verscope.plans import tables
 from verscope.sources.dump import ECOSYSTEMS
@@ -331,6 +331,28 @@ def allowed_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
                       F.when(F.col("allowed") > 0, F.col("highest")).alias("highest"))
 
 
+def outdated_dependencies(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Dependencies that shut out the current release of their target but admit earlier versions.
+
+    Sources are counted per (instant, target, constraint) before the targets' releases are
+    looked up, so a target that everyone requires brings few rows to that join.
+    """
+    snaps = rp.asof_snapshots(spark, dump_dir)
+    edges = tables.converted_edges(spark, dump_dir).select("ecosystem", "source", "rank", "target", "constraint").distinct()
+    sources = snaps.select("ecosystem", F.col("package").alias("source"), "rank", "instant")
+    uses = (edges.join(sources, ["ecosystem", "source", "rank"])
+            .groupBy("ecosystem", "instant", "target", "constraint").agg(F.count("*").alias("uses")))
+    targets = ver.split_versions(snaps.select("ecosystem", F.col("package").alias("target"), "instant", "version")).select(
+        "ecosystem", "target", "instant", ver.phase(F.col("major")).alias("phase"),
+        bound([F.col(part).cast("string") for part in ("major", "minor", "patch")], 0).alias("current"))
+    allowed = tables.constraints(spark, dump_dir).where("not i_empty").select("ecosystem", "constraint", "bounds")
+    outdated = admits_earlier(F.col("bounds"), F.col("current")) & ~admits(F.col("bounds"), F.col("current"))
+    return (uses.join(targets, ["ecosystem", "target", "instant"]).join(allowed, ["ecosystem", "constraint"])
+            .groupBy("ecosystem", "instant", "phase")
+            .agg(F.sum("uses").alias("dependencies"), F.sum(F.when(outdated, F.col("uses")).otherwise(0)).alias("outdated"))
+            .withColumn("share", F.col("outdated") / F.col("dependencies")))
+
+
 # -- overview and profiles --------------------------------------------------
 
 def dataset_overview(spark: SparkSession, dump_dir: str) -> DataFrame:
