@@ -82,10 +82,7 @@ def letter_values(df: DataFrame, by: list[str], value: str) -> DataFrame:
 
 def mean_median(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Count, mean and exact median (average of the two middle values)."""
-    v = F.col(value).cast("double")
-    return (df.filter(F.col(value).isNotNull()).groupBy(*by)
-            .agg(F.count(v).alias("n"), F.avg(v).alias("mean"),
-                 F.percentile(v, F.lit(0.5)).alias("median")))
+    return describe(df, by, value).select(*by, "n", "mean", "median")
 
 
 def ecdf(df: DataFrame, by: list[str], value: str) -> DataFrame:
