@@ -1,9 +1,9 @@
 """Quality rules: repetition inside a text, and lines that many documents of a host share.
 
 A line is boilerplate if it stands in many distinct documents of its host. Copies of one document
-share all their lines without being boilerplate, so documents with the same smallest and largest
-line count once, and a line must be found mostly in documents that differ. Boilerplate is removed,
-and a document that is little else is rejected.
+share all their lines without being boilerplate, so documents with the same lines count once;
+a changed line makes another document. Boilerplate is removed, and a document that is little else
+is rejected.
 """
 
 from __future__ import annotations
@@ -76,11 +76,9 @@ def line_keys(host: Column, text: Column) -> Column:
 def boilerplate(docs: DataFrame, host: str, limit: int) -> DataFrame:
     """`key` of each line that stands in more than `limit` documents of a host that differ."""
     keys = docs.select(line_keys(F.col(host), F.col("text")).alias("keys")).where(F.size("keys") > 0)
-    family = F.xxhash64(F.array_min("keys"), F.array_max("keys")).alias("family")
-    lines = keys.select(family, F.explode(F.array_distinct("keys")).alias("key"))
-    families = lines.groupBy("key", "family").agg(F.count("*").alias("copies"))
-    counts = families.groupBy("key").agg(F.count("*").alias("families"), F.sum("copies").alias("documents"))
-    return counts.where((F.col("families") > limit) & (2 * F.col("families") > F.col("documents"))).select("key")
+    lines = keys.select(F.xxhash64("keys").alias("document"), F.explode(F.array_distinct("keys")).alias("key"))
+    # Copies are merged first, so no task has to hold all documents of a line.
+    return lines.distinct().groupBy("key").agg(F.count("*").alias("documents")).where(F.col("documents") > limit).select("key")
 
 
 def judged(docs: DataFrame, keep: list[str], host: str = "source", limit: int = LINE_LIMIT) -> DataFrame:
