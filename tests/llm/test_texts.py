@@ -183,6 +183,18 @@ def test_compression_tells_good_from_bad(spark):
     assert {r.score for r in compression_quality.scored(docs, ["doc_id"], [], 0.5).collect()} == {0.5}
 
 
+def test_long_texts_are_judged_by_all_they_hold(spark):
+    rng = random.Random(6)
+    names = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(1500)] for _ in range(2)]
+    text = lambda label, n: " ".join(rng.choice(names[label if rng.random() < 0.8 else 1 - label]) for _ in range(n))
+    sample = [(text(i // 2 % 2, rng.choice([40, 100, 250])).encode(), i // 2 % 2) for i in range(1200)]
+    docs = spark.createDataFrame([(i, text(i % 2, 20_000)) for i in range(20)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in compression_quality.scored(docs, ["doc_id"], sample, 0.5).collect()}
+    assert all(score > 0.9 if i % 2 else score < 0.1 for i, score in scores.items())
+    parts = compression_quality.pieces(docs.first().text.encode())
+    assert b"".join(parts).decode() == docs.first().text and {len(part) // 100 for part in parts} <= {19, 20}
+
+
 def test_url_verdicts(spark):
     cases = [
         (None, "", "", None), ("no scheme", "", "", None), ("http://A.ORG/x?y#z", "a.org", "/x", "org/"), ("https://b.example.org/es/1", "b.example.org", "/es/1", "example.org/es/"),

@@ -2,12 +2,14 @@
 
 One zstandard dictionary is trained on good labelled texts and one on bad ones. A text resembles
 the side whose dictionary compresses it better, so the difference of both compressed sizes, by
-their sum, tells quality. Logistic regression turns it into a probability; it also sees how far the
+their sum, tells quality. Every piece of a text is compressed on its own: a long text in one run would
+soon be compressed by what it holds itself, whatever the dictionary. Logistic regression turns it into a probability; it also sees how far the
 text compresses at all, which gives away endless repetition.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -19,17 +21,24 @@ from verscope.llm.shared import held_out, labelled_sample, per_text, table
 
 #: Labelled documents of each kind that are read for training, about; half of them make the dictionaries.
 SAMPLE_DOCS = 3_000
-#: A dictionary learns from one piece of each text, of so many bytes, that may lie anywhere in it.
-#: Scores always use whole texts.
-SAMPLE_BYTES = 2_000
+#: Bytes of a piece, about. A dictionary learns from one piece of each text, that may lie anywhere in
+#: it; scores use all pieces.
+PIECE_BYTES = 2_000
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
 GOOD = 0.3
 
 
 def piece(text: bytes) -> bytes:
-    start = crc32(text) % max(1, len(text) - SAMPLE_BYTES + 1)
-    return text[start : start + SAMPLE_BYTES]
+    start = crc32(text) % max(1, len(text) - PIECE_BYTES + 1)
+    return text[start : start + PIECE_BYTES]
+
+
+def pieces(text: bytes) -> list[bytes]:
+    """The whole text in pieces of nearly equal size; an empty text is one piece."""
+    count = max(1, round(len(text) / PIECE_BYTES))
+    cuts = [len(text) * i // count for i in range(count + 1)]
+    return [text[start:end] for start, end in pairwise(cuts)]
 
 
 def dictionary(texts: list[bytes]) -> bytes:
@@ -50,7 +59,8 @@ class Sizes:
         )
 
     def __call__(self, text: bytes) -> np.ndarray:
-        good, bad = len(self.good.compress(text)), len(self.bad.compress(text))
+        parts = pieces(text)
+        good, bad = (sum(len(side.compress(part)) for part in parts) for side in (self.good, self.bad))
         density = np.log((good + 20) / (len(text) + 20))
         return np.array([1.0, 10 * (bad - good) / (bad + good), density, density * density])
 
