@@ -24,8 +24,16 @@ KNOWN = (
 )
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Class, pattern of its strings, and the entropy in bits that a window must exceed.
-CLASSES = (("entropy_hex", r"^[0-9a-fA-F]+$", 3.0), ("entropy_text", r".", 3.9))
+#: Class, pattern of its strings, and the entropy in bits that a window must exceed. About 19 of 20
+#: random windows over the class's own alphabet do; for upper case that is base32, the smaller one.
+#: One letter case with marks is usual in names and paths, so more is asked of it.
+CLASSES = (
+    ("entropy_hex", r"^[0-9a-fA-F]+$", 3.0),
+    ("entropy_lower", r"^[0-9a-z]+$", 3.54),
+    ("entropy_upper", r"^[0-9A-Z]+$", 3.48),
+    ("entropy_text", r"^([^A-Z]+|[^a-z]+)$", 3.9),
+    ("entropy_text", r".", 3.78),
+)
 #: Strings that look random but are no secrets: placeholders, alphabets, UUIDs.
 ALLOWED = (
     r"(?i)example|placeholder|changeme|your[_-]?key|0123456789|abcdefghij"
