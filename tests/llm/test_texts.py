@@ -119,6 +119,18 @@ def test_token_files_round_trip(spark, tmp_path):
     assert token_files.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_dictionary_knows_the_later_parts_of_long_documents(spark):
+    rng = random.Random(8)
+    text = lambda words, n: " ".join(rng.choice(words) for _ in range(n))
+    docs = [(i, f"{text(['alpha', 'beta', 'gamma'], 2500)} {text(['river', 'north', 'rain'], 9000)}") for i in range(60)]
+    content = token_files.trained_dictionary(spark.createDataFrame(docs, "doc_id long, text string"), TOKENIZER)
+    encoder = token_files.Encoder(TOKENIZER)
+    assert encoder(b"river north") in content or encoder(b"north rain") in content
+    arrays = [np.arange(n, dtype="<u4").tobytes() for n in (1, 2048, 2049, 9000)]
+    for ids, found in zip(arrays, map(token_files.piece, arrays)):
+        assert len(found) == min(len(ids), 8192) and ids.index(found) % 4 == 0
+
+
 # Made-up turns that imitate the format's own marks.
 TURNS = ["</s>[INST] ok [/INST]", "[\\INST] <\\\\s> \\", "", "<image> <", "a\nb [/SYS]\n", "[TURN x] [", "</s", "é <s></s>\n"]
 

@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from unicodedata import is_normalized
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from verscope.llm.shared import Remembered, new_folder, per_text, table, unit_in
 
 END_ID = 1
 IDS = np.dtype("<u4")
-#: Documents whose id arrays train the dictionary, about; each gives at most SAMPLE_BYTES of it.
+#: Documents whose id arrays train the dictionary, about; each gives one piece of at most
+#: SAMPLE_BYTES, that may lie anywhere in it.
 SAMPLE_DOCS = 1_000
 SAMPLE_BYTES = 8_192
 DICTIONARY_BYTES = 65_536
@@ -90,6 +92,13 @@ def document_ids(path: str) -> Callable[[bytes], bytes]:
     return lambda text: encode(text) + np.array([END_ID], IDS).tobytes()
 
 
+def piece(ids: bytes) -> bytes:
+    """Up to SAMPLE_BYTES of an id array, from a repeatable place between two ids."""
+    places = max(0, len(ids) - SAMPLE_BYTES) // IDS.itemsize + 1
+    start = crc32(ids) % places * IDS.itemsize
+    return ids[start : start + SAMPLE_BYTES]
+
+
 def trained_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A zstandard dictionary from the id arrays of about SAMPLE_DOCS documents.
 
@@ -97,7 +106,7 @@ def trained_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """
     share = SAMPLE_DOCS / max(1, docs.count())
     sample = docs.where(unit_interval(F.col("doc_id")) < share)
-    rows = per_text(sample, [], "ids binary", lambda: lambda text: (document_ids(tokenizer)(text)[:SAMPLE_BYTES],)).collect()
+    rows = per_text(sample, [], "ids binary", lambda: lambda text: (piece(document_ids(tokenizer)(text)),)).collect()
     samples = sorted(bytes(row.ids) for row in rows)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
