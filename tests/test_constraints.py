@@ -103,3 +103,20 @@ def test_vector(parsed, eco, constraint, want, flags):
 def test_null_constraint_is_skipped(spark):
     df = spark.createDataFrame([("NPM", None)], "ecosystem string, constraint string")
     assert parse_constraints(df).count() == 0
+
+
+MANY = 100_000
+LONG = [
+    ("Cargo", ", ".join([">=0.1.0"] * MANY), 1), ("Cargo", "1.0.0," * MANY, 0),
+    ("Rubygems", ",".join(f"!= 1.{i}" for i in range(MANY)), MANY + 1),
+    ("Packagist", " ".join([">=0.1.0"] * MANY), 1), ("Packagist", "|".join(f"1.0.{2 * i}" for i in range(MANY)), MANY),
+    ("NPM", " ".join(["<2.0.0"] * MANY), 1), ("NPM", "||".join(f"1.0.{2 * i}" for i in range(MANY)), MANY),
+    ("NPM", "1.0.0-" + ".".join("a" * MANY), 1), ("NPM", " " * MANY + "x y", 0),
+]
+
+
+@pytest.mark.parametrize("at", range(len(LONG)))
+def test_very_long_constraints(spark, at):
+    ecosystem, constraint, intervals = LONG[at]
+    df = spark.createDataFrame([(ecosystem, constraint)], "ecosystem string, constraint string")
+    assert [r.n for r in parse_constraints(df).selectExpr("size(intervals) n").collect()] == [intervals]

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from verscope.operators.constraints import sortable
+from verscope.operators.constraints import version_bound
 from verscope.plans import edges, releases, stages, tables
 
 
@@ -20,10 +20,10 @@ def test_allowed_releases_matches_pairwise_check(spark, sf):
     rel = tables.convert_releases(spark, sf)
     dim = tables.constraints(spark, sf).select("ecosystem", "constraint", "bounds")
     pairs = tables.converted_edges(spark, sf).select("ecosystem", "target", "constraint").distinct()
-    v = F.struct(*(sortable(F.col(part).cast("string")).alias(part) for part in ("major", "minor", "patch")), F.lit(0).alias("side"))
     brute = (pairs.join(dim, ["ecosystem", "constraint"])
              .join(rel.withColumnRenamed("package", "target"), ["ecosystem", "target"], "left")
-             .withColumn("ok", F.exists("bounds", lambda b: (b.lo <= v) & (v < b.hi)))
+             .withColumn("v", version_bound())
+             .withColumn("ok", F.exists("bounds", lambda b: (b.lo <= F.col("v")) & (F.col("v") < b.hi)))
              .groupBy("ecosystem", "target", "constraint")
              .agg(F.count_if("ok").cast("bigint").alias("allowed"),
                   F.max_by(F.when(F.col("ok"), F.col("version")),

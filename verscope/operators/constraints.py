@@ -1,10 +1,14 @@
 """Dependency constraints as unions of version intervals, for four dialects.
 
-A constraint is a list of alternatives, each a list of terms that must all hold. One pass over the
-distinct constraints splits them, reads every term with its dialect's grammar, and turns it into a
-lower and an upper end. Most terms run from their version up to the one with some part raised by
-one; a dialect is little more than the rule which part that is. Terms then intersect and
-alternatives merge. Anything that a dialect does not accept leaves the whole constraint empty.
+A constraint is a list of alternatives, each a list of terms that must all hold. One pass of a
+regular expression walks over an alternative's terms, each starting where the last one ended, and
+leaves their fields. A term turns into a lower and an upper end. Most run from their version up to
+the one with some part raised by one; a dialect is little more than the rule which part that is.
+Terms then intersect and alternatives merge. Anything that a dialect does not accept leaves the
+whole constraint empty.
+
+All of this happens inside a row, in time that grows with the text: a constraint of a hundred
+thousand terms is read like any other.
 
 Parts of versions are digits of any length. For sorting they are held as text that starts with the
 number of digits. A bound adds `side`: 0 stands just before its version and 1 just after it, so
@@ -41,12 +45,9 @@ class Grammar(NamedTuple):
         return rf"{self.prefix}({self.part})(?:{dot}({self.part})(?:{dot}({self.part})(?:{self.suffix})?)?)?"
 
     def term(self) -> str:
-        """Groups: operator, three parts, and three parts of a range's other end."""
+        """The next term. Groups: operator, three parts, and three parts of a range's other end."""
         other = rf"{self.until}{self.version()}" if self.until else "(?!)()()()"
-        return rf"({self.operators})?\s*{self.version()}(?:{other})?"
-
-    def alternative(self) -> str:
-        return rf"^\s*{self.term()}(?:{self.term_separator}{self.term()})*\s*$"
+        return rf"(?:^\s*|(?!^)\G{self.term_separator})({self.operators})?\s*{self.version()}(?:{other})?"
 
 
 GRAMMARS = {
@@ -56,133 +57,145 @@ GRAMMARS = {
         r"!=|<=|>=|[<>=~^]", r"[0-9]+|\*", "[@.0-9A-Za-z-]+", prefix="[vV]?", until="(?: - |-)",
         term_separator=r"\s*,?\s*", alternative_separator=r"\|\|?"),
     "NPM": Grammar(
-        "<=|>=|[<>=~^]", r"0|[1-9][0-9]*|[xX*]", r"(?:-[0-9A-Za-z-]+(?:\.[0-9A-Za-z-]+)*)?(?:\+[0-9A-Za-z-]+(?:\.[0-9A-Za-z-]+)*)?",
+        "<=|>=|[<>=~^]", r"0|[1-9][0-9]*|[xX*]", r"(?:-[0-9A-Za-z-]+(?:\.[0-9A-Za-z-]+)*+)?(?:\+[0-9A-Za-z-]+(?:\.[0-9A-Za-z-]+)*+)?",
         prefix="[vV]?", until=r"\s+-\s+", term_separator=r"\s+", alternative_separator=r"\|\|"),
 }
 
 
-def by_dialect(value) -> Column:
-    """value(grammar) for each row's ecosystem; null for ecosystems without constraints."""
-    choice = F.lit(None)
-    for name, grammar in GRAMMARS.items():
-        choice = F.when(F.col("ecosystem") == name, value(grammar)).otherwise(choice)
-    return choice
+#: Which part a term's upper end raises, by dialect: 1 to 3, 0 for no upper end, -1 for a term that
+#: is not allowed. Null leaves the term to its comparison.
+RAISED_PART = {
+    "Cargo": """CASE WHEN t.wild THEN if(t.operator = '', t.given, -1) WHEN t.operator IN ('', '^') THEN t.leading
+                     WHEN t.operator = '~' THEN least(t.given, 2) END""",
+    "Rubygems": "CASE WHEN t.operator = '~>' THEN if(t.given > 1, t.given - 1, -1) END",
+    "Packagist": """CASE WHEN t.wild THEN t.given WHEN t.operator = '^' THEN if(t.major != '0', 1, 2)
+                         WHEN t.operator = '~' THEN greatest(t.given - 1, 1) END""",
+    "NPM": """CASE WHEN t.operator IN ('^', '~') AND t.given = 0 THEN -1 WHEN t.operator = '^' THEN t.leading
+                   WHEN t.operator = '~' THEN least(t.given, 2) WHEN t.given < 3 THEN t.given END""",
+}
+
+# The functions up to `bounds_of_constraint` write SQL. Names before an arrow stand for values that are computed once.
+
+
+def by_dialect(values: dict[str, str]) -> str:
+    """The value of each row's ecosystem; null for ecosystems without constraints."""
+    return f"CASE ecosystem {' '.join(f"WHEN '{name}' THEN {value}" for name, value in values.items())} END"
+
+
+def let(name: str, value: str, use: str) -> str:
+    return f"get(transform(array({value}), {name} -> {use}), 0)"
 
 
-def sortable(digits: Column) -> Column:
+def sortable(digits: str) -> str:
     """A part as text whose order is that of the numbers."""
-    return F.concat(F.lpad(F.length(digits).cast("string"), 9, "0"), digits)
+    return f"concat(lpad(length({digits}), 9, '0'), {digits})"
 
 
-def raised(digits: Column) -> Column:
+def raised(digits: str) -> str:
     """The number after the one that the digits write."""
-    kept = F.rtrim(digits, F.lit("9"))
-    more = (F.right(kept, F.lit(1)).cast("int") + 1).cast("string")
-    head = F.when(kept == "", "1").otherwise(F.concat(F.substring(kept, F.lit(1), F.length(kept) - 1), more))
-    return F.rpad(head, F.length(digits) + (kept == "").cast("int"), F.lit("0"))
+    more = "if(kept = '', '1', concat(left(kept, length(kept) - 1), int(right(kept, 1)) + 1))"
+    return let("kept", f"trim(TRAILING '9' FROM {digits})", f"rpad({more}, length({digits}) + int(kept = ''), '0')")
 
 
-def bound(parts: list[Column], side: int) -> Column:
-    names = "major", "minor", "patch"
-    return F.struct(*(sortable(p).alias(n) for p, n in zip(parts, names)), F.lit(side).alias("side"))
+def bound(major: str, minor: str, patch: str, side: int) -> str:
+    """A place in the order of versions; the parts are SQL for digits without leading zeros."""
+    return f"named_struct('major', {sortable(major)}, 'minor', {sortable(minor)}, 'patch', {sortable(patch)}, 'side', {side})"
 
 
-def start() -> Column:
-    return bound([F.lit("0")] * 3, 0)
+START = bound("'0'", "'0'", "'0'", 0)
+END = f"named_struct('major', '{ENDLESS}', 'minor', '{ENDLESS}', 'patch', '{ENDLESS}', 'side', 0)"
 
 
-def endless() -> Column:
-    return F.struct(*(F.lit(ENDLESS).alias(n) for n in ("major", "minor", "patch")), F.lit(0).alias("side"))
+def version_fields(first: int, name: str = "") -> str:
+    """Parts without leading zeros, how many are `given` before a wildcard or the end, and `wild`.
+
+    The parts stand in f[first] and after. Neither a wildcard nor an empty text sorts among digits.
+    """
+    parts = [f"f[{first + i}]" for i in range(3)]
+    given = f"CASE {' '.join(f"WHEN {part} NOT BETWEEN '0' AND '9~' THEN {i}" for i, part in enumerate(parts))} ELSE 3 END"
+    digits = [f"if({given} > {i}, coalesce(nullif(trim(LEADING '0' FROM {part}), ''), '0'), '0')" for i, part in enumerate(parts)]
+    wild = f"arrays_overlap(array({', '.join(parts)}), array('*', 'x', 'X'))"
+    fields = dict(zip(("major", "minor", "patch", "given", "wild"), (*digits, given, wild)))
+    return ", ".join(f"'{name}{field}', {value}" for field, value in fields.items())
 
 
-def raised_part(operator: Column, given: Column, parts: list[Column], wild: Column) -> Column:
-    """Which part the upper end raises: 1 to 3, 0 for no upper end, -1 for a term that is not allowed.
+def term_interval() -> str:
+    """The interval of a term with fields f: `lo`, `hi`, `point` for a version that it leaves out, and `ok`.
 
-    Null leaves the term to its comparison. `given` counts the parts before a wildcard or the end.
+    Found holds its alternative's terms: ranges of NPM stand alone.
     """
-    major, minor, patch = (part != "0" for part in parts)  # parts that are not given are 0
-    leading = F.when(major, 1).when(minor, 2).when(patch, 3).otherwise(given)
-    rules = {
-        "Cargo": F.when(wild, F.when(operator == "", given).otherwise(-1))
-        .when(operator.isin("", "^"), leading).when(operator == "~", F.least(given, F.lit(2))),
-        "Rubygems": F.when(operator == "~>", F.when(given > 1, given - 1).otherwise(-1)),
-        "Packagist": F.when(wild, given).when(operator == "^", F.when(major, 1).otherwise(2))
-        .when(operator == "~", F.greatest(given - 1, F.lit(1))),
-        "NPM": F.when(operator.isin("^", "~") & (given == 0), -1).when(operator == "^", leading)
-        .when(operator == "~", F.least(given, F.lit(2))).when(given < 3, given),
-    }
-    choice = F.lit(None).cast("int")
-    for name, rule in rules.items():
-        choice = F.when(F.col("ecosystem") == name, rule).otherwise(choice)
-    return choice
-
-
-def terms(constraints: DataFrame) -> DataFrame:
-    """One row per term: `at` of its alternative, `term`, `alone`, and whether the grammar accepts the alternative."""
+    own = f"named_struct('operator', f[0], 'is_range', f[4] != '', {version_fields(1)}, {version_fields(4, 'to_')})"
+    leading = "CASE WHEN v.major != '0' THEN 1 WHEN v.minor != '0' THEN 2 WHEN v.patch != '0' THEN 3 ELSE v.given END"
+    copied = ", ".join(f"'{name}', v.{name}" for name in (
+        "operator", "is_range", "major", "minor", "patch", "given", "wild", "to_given", "to_wild"))
+    ends = ", ".join(f"'end_{part}', if(v.is_range, v.to_{part}, v.{part})" for part in ("major", "minor", "patch"))
+    term = let("v", own, f"named_struct('leading', {leading}, {copied}, {ends})")
+
+    up = f"if(t.is_range, if(t.to_given < 3, t.to_given, NULL), {by_dialect(RAISED_PART)})"
+    left, end = ("t.major", "t.minor", "t.patch"), ("t.end_major", "t.end_minor", "t.end_patch")
+    above = [[raised(end[0]), "'0'", "'0'"], [end[0], raised(end[1]), "'0'"], [end[0], end[1], raised(end[2])]]
+    compared = "if(t.is_range OR t.operator = '', '=', t.operator)"
+    interval = f"""named_struct(
+        'lo', CASE WHEN up IS NULL AND {compared} = '>' THEN {bound(*left, 1)}
+                   WHEN up IS NULL AND {compared} IN ('<', '<=', '!=') THEN {START} ELSE {bound(*left, 0)} END,
+        'hi', CASE {' '.join(f'WHEN up = {i + 1} THEN {bound(*parts, 0)}' for i, parts in enumerate(above))}
+                   WHEN up IS NULL AND {compared} = '<' THEN {bound(*end, 0)}
+                   WHEN up IS NULL AND {compared} IN ('<=', '=') THEN {bound(*end, 1)} ELSE {END} END,
+        'point', CASE WHEN up IS NULL AND {compared} = '!=' THEN {bound(*left, 0)} END,
+        'ok', coalesce(up >= 0, true) AND (NOT t.is_range OR (
+            NOT t.wild AND NOT t.to_wild AND t.operator = '' AND (size(found) = 2 OR ecosystem != 'NPM'))))"""
+    return let("t", term, let("up", up, interval))
+
+
+def pieces() -> str:
+    """What the sorted points of e leave between its ends, in order."""
+    after = "named_struct('major', p.major, 'minor', p.minor, 'patch', p.patch, 'side', 1)"
+    return f"""filter(transform(sequence(0, size(e.points)), i -> named_struct(
+        'lo', if(i = 0, e.lo, greatest(e.lo, {let('p', 'get(e.points, i - 1)', after)})),
+        'hi', if(i = size(e.points), e.hi, least(e.hi, get(e.points, i))))), x -> x.lo < x.hi)"""
+
+
+def alternative_intervals() -> str:
+    """The intervals that satisfy all terms of the alternative a; null if its dialect does not accept it."""
+    # Accepted terms leave ';' behind them, which no dialect knows; the rest stays as it is.
+    patterns = by_dialect({name: f"r'{grammar.term()}'" for name, grammar in GRAMMARS.items()})
+    found = f"split(regexp_replace(a, {patterns}, '$1,$2,$3,$4,$5,$6,$7;'), ';')"
+    accepted = r"size(found) > 1 AND element_at(found, -1) RLIKE r'^\s*$' AND NOT contains(a, ';')"
+    terms = f"transform(slice(found, 1, size(found) - 1), x -> {let('f', "split(x, ',')", term_interval())})"
+    ends = """named_struct('lo', array_max(terms.lo), 'hi', array_min(terms.hi),
+                           'points', array_sort(filter(terms.point, p -> p IS NOT NULL)))"""
+    intersected = f"CASE WHEN forall(terms, t -> t.ok) THEN {let('e', ends, pieces())} END"
+    return let("found", found, f"CASE WHEN {accepted} THEN {let('terms', terms, intersected)} END")
+
+
+def merged(intervals: str) -> str:
+    """Sorted intervals that neither overlap nor touch.
+
+    With all lower and all upper ends sorted on their own, a gap lies wherever the next lower end
+    is beyond as many upper ends as intervals have begun.
+    """
+    ends = f"named_struct('lo', array_sort({intervals}.lo), 'hi', array_sort({intervals}.hi))"
+    begins = "filter(e.lo, (x, i) -> i = 0 OR x > get(e.hi, i - 1))"
+    stops = "filter(e.hi, (x, i) -> i = size(e.hi) - 1 OR get(e.lo, i + 1) > x)"
+    return let("e", ends, f"zip_with({begins}, {stops}, (lo, hi) -> named_struct('lo', lo, 'hi', hi))")
+
+
+def bounds_of_constraint() -> Column:
+    """The bounds of each row's `constraint` in its `ecosystem`'s dialect; none if it is not accepted."""
     # A hyphen with a space on either side joins a range; Packagist asks for no more.
-    text = F.when(F.col("ecosystem") == "Packagist", F.regexp_replace("constraint", r"\s+-\s*|\s*-\s+", " - ")).otherwise(F.col("constraint"))
-    alternatives = by_dialect(lambda g: F.split(text, g.alternative_separator) if g.alternative_separator else F.array(text))
-    rows = constraints.select("ecosystem", "constraint", F.posexplode(alternatives).alias("at", "text"))
-    found = by_dialect(lambda g: F.regexp_extract_all("text", F.lit(g.term()), F.lit(0)))
-    accepted = by_dialect(lambda g: F.col("text").rlike(g.alternative()))
-    rows = rows.select("ecosystem", "constraint", "at", accepted.alias("accepted"), found.alias("terms"))
-    return rows.select("ecosystem", "constraint", "at", "accepted", (F.size("terms") == 1).alias("alone"),
-                       F.explode_outer("terms").alias("term"))
-
-
-def ends(rows: DataFrame) -> DataFrame:
-    """Each term's interval as `lo` and `hi`, `point` for a version that it leaves out, and `ok`."""
-    groups = by_dialect(lambda g: F.array(*(F.regexp_extract("term", f"^{g.term()}$", i) for i in range(1, 8))))
-    rows = rows.withColumn("g", groups)
-    for side, first in (("left", 1), ("right", 4)):
-        parts = [F.col("g")[first + i] for i in range(3)]
-        digits = [part.rlike("^[0-9]+$") for part in parts]
-        given = F.when(~digits[0], 0).when(~digits[1], 1).when(~digits[2], 2).otherwise(3)
-        plain = lambda i: F.when(F.col(f"{side}_given") > i, F.regexp_replace(parts[i], "^0+(?=.)", "")).otherwise("0")
-        rows = rows.withColumns({f"{side}_given": given, f"{side}_wild": parts[0].isin("*", "x", "X") | parts[1].isin("*", "x", "X") | parts[2].isin("*", "x", "X")})
-        rows = rows.withColumns({f"{side}{i}": plain(i) for i in range(3)})
-
-    left, right = ([F.col(f"{side}{i}") for i in range(3)] for side in ("left", "right"))
-    operator, is_range = F.col("g")[0], F.col("g")[4] != ""
-    own = raised_part(operator, F.col("left_given"), left, F.col("left_wild"))
-    rows = rows.withColumns({
-        "up": F.when(~is_range, own).when(F.col("right_given") < 3, F.col("right_given")),
-        "is_range": is_range, "operator": F.when(is_range | (operator == ""), "=").otherwise(operator),
-        **{f"end{i}": F.when(is_range, right[i]).otherwise(left[i]) for i in range(3)},
-    })
-    up, operator, is_range = F.col("up"), F.col("operator"), F.col("is_range")
-    end = [F.col(f"end{i}") for i in range(3)]
-    next_up = [F.when(up > i + 1, end[i]).when(up == i + 1, raised(end[i])).otherwise("0") for i in range(3)]
-    compared = up.isNull()
-    lo = (F.when(compared & (operator == ">"), bound(left, 1))
-          .when(compared & operator.isin("<", "<=", "!="), start()).otherwise(bound(left, 0)))
-    hi = (F.when(up > 0, bound(next_up, 0)).when(compared & (operator == "<"), bound(end, 0))
-          .when(compared & operator.isin("<=", "="), bound(end, 1)).otherwise(endless()))
-    plain_range = ~F.col("left_wild") & ~F.col("right_wild") & (F.col("g")[0] == "") & (F.col("alone") | (F.col("ecosystem") != "NPM"))
-    ok = F.col("accepted") & F.coalesce(up >= 0, F.lit(True)) & (~is_range | plain_range)
-    return rows.select("ecosystem", "constraint", "at", lo.alias("lo"), hi.alias("hi"),
-                       F.when(compared & (operator == "!="), bound(left, 0)).alias("point"), F.coalesce(ok, F.lit(False)).alias("ok"))
-
-
-def pieces() -> Column:
-    """What the points leave of [lo, hi), in order."""
-    points = F.col("points")
-    after = lambda p: F.struct(p.major.alias("major"), p.minor.alias("minor"), p.patch.alias("patch"), F.lit(1).alias("side"))
-    cut = F.transform(F.sequence(F.lit(0), F.size(points)), lambda i: F.struct(
-        F.when(i == 0, F.col("lo")).otherwise(F.greatest("lo", after(F.get(points, i - 1)))).alias("lo"),
-        F.when(i == F.size(points), F.col("hi")).otherwise(F.least("hi", F.get(points, i))).alias("hi")))
-    return F.filter(cut, lambda x: x.lo < x.hi)
-
-
-def merged(intervals: Column) -> Column:
-    """Sorted intervals that neither overlap nor touch."""
-    def add(done: Column, x: Column) -> Column:
-        last = F.element_at(done, -1)
-        longer = F.struct(last.lo.alias("lo"), F.greatest(last.hi, x.hi).alias("hi"))
-        apart = (F.size(done) == 0) | (x.lo > F.get(done, F.size(done) - 1).hi)
-        return F.when(apart, F.concat(done, F.array(x))).otherwise(F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer)))
-
-    return F.aggregate(F.array_sort(intervals), F.array().cast(BOUNDS), add)
+    text = r"if(ecosystem = 'Packagist', regexp_replace(constraint, r'\s+-\s*|\s*-\s+', ' - '), constraint)"
+    alternatives = by_dialect({
+        name: f"split({text}, r'{grammar.alternative_separator}')" if grammar.alternative_separator else f"array({text})"
+        for name, grammar in GRAMMARS.items()})
+    united = let("parts", f"transform({alternatives}, a -> {alternative_intervals()})",
+                 f"CASE WHEN NOT exists(parts, x -> x IS NULL) THEN {let('all', 'flatten(parts)', merged('all'))} END")
+    return F.expr(rf"""CASE WHEN constraint RLIKE r'^\s*$' THEN array(named_struct('lo', {START}, 'hi', {END}))
+                            ELSE coalesce({united}, CAST(array() AS {BOUNDS})) END""")
+
+
+def version_bound() -> Column:
+    """The place of a row's version, whose parts are in `major`, `minor` and `patch`."""
+    return F.expr(bound("string(major)", "string(minor)", "string(patch)", 0))
 
 
 def parse_constraints(constraints: DataFrame) -> DataFrame:
@@ -193,13 +206,7 @@ def parse_constraints(constraints: DataFrame) -> DataFrame:
     every version.
     """
     known = constraints.select("ecosystem", "constraint").where("constraint is not null").distinct()
-    alternatives = ends(terms(known)).groupBy("ecosystem", "constraint", "at").agg(
-        F.max("lo").alias("lo"), F.min("hi").alias("hi"), F.array_sort(F.collect_set("point")).alias("points"), F.bool_and("ok").alias("ok"))
-    whole = alternatives.select("ecosystem", "constraint", "ok", pieces().alias("pieces")).groupBy("ecosystem", "constraint").agg(
-        F.flatten(F.collect_list("pieces")).alias("pieces"), F.bool_and("ok").alias("ok"))
-    anything = F.array(F.struct(start().alias("lo"), endless().alias("hi")))
-    bounds = F.when(F.col("constraint").rlike(r"^\s*$"), anything).when(F.col("ok"), merged(F.col("pieces"))).otherwise(F.array().cast(BOUNDS))
-    return with_flags(whole.select("ecosystem", "constraint", bounds.alias("bounds")))
+    return with_flags(known.withColumn("bounds", bounds_of_constraint()))
 
 
 def with_flags(parsed: DataFrame) -> DataFrame:
@@ -212,7 +219,7 @@ def with_flags(parsed: DataFrame) -> DataFrame:
     intervals = F.transform(bounds, lambda x: F.struct(
         version(x.lo).alias("lo"), (x.lo.side == 0).alias("lo_closed"),
         F.when(bounded(x), version(x.hi)).alias("hi"), (bounded(x) & (x.hi.side == 1)).alias("hi_closed")))
-    one = bound([F.lit("1"), F.lit("0"), F.lit("0")], 0)
+    one = F.expr(bound("'1'", "'0'", "'0'", 0))
     some = F.size(bounds) > 0
     return parsed.select(
         "ecosystem", "constraint", "bounds", intervals.alias("intervals"), (~some).alias("i_empty"),
@@ -227,14 +234,11 @@ def admits(bounds: Column, version: Column) -> Column:
     return F.exists(bounds, lambda x: (x.lo <= version) & (version < x.hi))
 
 
-def admits_earlier(bounds: Column, version: Column) -> Column:
-    """Whether a constraint's bounds hold any version below this one."""
-    def lowest(lo: Column) -> Column:
-        after = sortable(raised(F.substring(lo.patch, 10, 1 << 30)))
-        patch = F.when(lo.side == 1, after).otherwise(lo.patch)
-        return F.struct(lo.major.alias("major"), lo.minor.alias("minor"), patch.alias("patch"), F.lit(0).alias("side"))
-
-    return F.exists(bounds, lambda x: (lowest(x.lo) < version) & (lowest(x.lo) < x.hi))
+def admits_earlier(bounds: str, version: str) -> Column:
+    """Whether a constraint's bounds hold any version below this one; both are names of columns."""
+    after = sortable(raised("substring(x.lo.patch, 10)"))
+    lowest = f"named_struct('major', x.lo.major, 'minor', x.lo.minor, 'patch', if(x.lo.side = 1, {after}, x.lo.patch), 'side', 0)"
+    return F.expr(f"exists({bounds}, x -> {let('first', lowest, f'first < {version} AND first < x.hi')})")
 
 
 def annotate(edges: DataFrame, parsed: DataFrame) -> DataFrame:

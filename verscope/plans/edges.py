@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from verscope.functions import stats
 from verscope.operators import snapshots as snap
 from verscope.operators import versions as ver
-from verscope.operators.constraints import admits, admits_earlier, bound, sortable
+from verscope.operators.constraints import admits, admits_earlier, version_bound
 from verscope.plans import releases as rp
 from verscope.plans import tables
 from verscope.sources.dump import ECOSYSTEMS
@@ -294,7 +294,7 @@ def allowed_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     rel = tables.convert_releases(spark, dump_dir)
     edges = tables.converted_edges(spark, dump_dir)
     pairs = edges.select("ecosystem", "target", "constraint").distinct()
-    dim = tables.constraints(spark, dump_dir)
+    dim = tables.declared_constraints(spark, dump_dir)
     bounds = (pairs.join(dim.select("ecosystem", "constraint", "bounds"), ["ecosystem", "constraint"])
               .select("ecosystem", "target", "constraint",
                       F.posexplode_outer("bounds").alias("i", "b")))
@@ -308,8 +308,7 @@ def allowed_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
     rels = rel.select("ecosystem", F.col("package").alias("target"),
                       F.lit(None).cast("string").alias("constraint"), F.lit(None).cast("int").alias("i"),
                       F.lit(None).cast("string").alias("end"),
-                      F.struct(*(sortable(F.col(part).cast("string")).alias(part) for part in ("major", "minor", "patch")),
-                               F.lit(0).alias("side")).alias("k"),
+                      version_bound().alias("k"),
                       F.lit(1).alias("kind"))
     allk = events.unionByName(rels, allowMissingColumns=False)
     w = (Window.partitionBy("ecosystem", "target").orderBy("k", "kind")
@@ -344,9 +343,9 @@ def outdated_dependencies(spark: SparkSession, dump_dir: str) -> DataFrame:
             .groupBy("ecosystem", "instant", "target", "constraint").agg(F.count("*").alias("uses")))
     targets = ver.split_versions(snaps.select("ecosystem", F.col("package").alias("target"), "instant", "version")).select(
         "ecosystem", "target", "instant", ver.phase(F.col("major")).alias("phase"),
-        bound([F.col(part).cast("string") for part in ("major", "minor", "patch")], 0).alias("current"))
-    allowed = tables.constraints(spark, dump_dir).where("not i_empty").select("ecosystem", "constraint", "bounds")
-    outdated = admits_earlier(F.col("bounds"), F.col("current")) & ~admits(F.col("bounds"), F.col("current"))
+        version_bound().alias("current"))
+    allowed = tables.declared_constraints(spark, dump_dir).where("not i_empty").select("ecosystem", "constraint", "bounds")
+    outdated = admits_earlier("bounds", "current") & ~admits(F.col("bounds"), F.col("current"))
     return (uses.join(targets, ["ecosystem", "target", "instant"]).join(allowed, ["ecosystem", "constraint"])
             .groupBy("ecosystem", "instant", "phase")
             .agg(F.sum("uses").alias("dependencies"), F.sum(F.when(outdated, F.col("uses")).otherwise(0)).alias("outdated"))

@@ -70,8 +70,7 @@ def kept_edges(extracted: DataFrame, rel: DataFrame) -> DataFrame:
 
 
 def convert_dependencies_from(extracted: DataFrame, rel: DataFrame) -> DataFrame:
-    edges = kept_edges(extracted, rel)
-    return annotate(edges, parse_constraints(edges))
+    return annotate(kept_edges(extracted, rel), parse_constraints(extracted))
 
 
 def converted_edges(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def converted_edges(spark: SparkSession, dump_dir: str) -> DataFrame:
 
 @stage("dependencies")
 def convert_dependencies(spark: SparkSession, dump_dir: str) -> DataFrame:
-    return annotate(converted_edges(spark, dump_dir), constraints(spark, dump_dir))
+    return annotate(converted_edges(spark, dump_dir), declared_constraints(spark, dump_dir))
 
 
 @stage("repositories")
@@ -91,6 +90,17 @@ def convert_repositories(spark: SparkSession, dump_dir: str) -> DataFrame:
             .join(known, ["ecosystem", "package"], "left_semi"))
 
 
+@stage("extract_dependencies")
+def declarations(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Runtime declarations, whether or not their source and target are known: no join is needed."""
+    return cleaning.loaded_dependencies(dump.read_dependencies(spark, dump_dir)).filter(cleaning.kind_filter())
+
+
+def declared_constraints(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Intervals and flags of every declared constraint, to look up those of converted edges."""
+    return parse_constraints(declarations(spark, dump_dir))
+
+
 def constraints(spark: SparkSession, dump_dir: str) -> DataFrame:
     """Distinct constraints of converted edges with their intervals and flags."""
     return parse_constraints(converted_edges(spark, dump_dir))
