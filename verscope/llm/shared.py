@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,18 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def word_ids(text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Where the words between spaces and line feeds start, their ids, and the different words by id."""
+    chars = np.frombuffer(text, np.uint8)
+    inside = (chars != 0x20) & (chars != 0x0A)
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(chars[inside])]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    return starts, words.indices.to_numpy(), words.dictionary.to_pylist()
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """docs as (row, text): all other columns go into one struct, so no new column can clash."""
     rest = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
