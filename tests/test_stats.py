@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +118,36 @@ def test_summaries_of_a_dominant_group(spark):
     assert tuple(got["small"][1:]) == (1, 2.0, None, 2.0, 2.0, 2.0, 2.0, 2.0)
     shares = {r.v: r.cum_share for r in stats.ecdf(rows.where("g = 'big'"), ["g"], "v").collect()}
     assert all(abs(share - (values <= v).mean()) < 1e-12 for v, share in shares.items())
+
+
+def test_log_rank_worked_example(spark):
+    rows = [("a", 1.0, True), ("a", 2.0, True), ("a", 4.0, False), ("b", 2.0, False), ("b", 3.0, True), ("b", 5.0, True)]
+    df = spark.createDataFrame([("x", g == "a", t, o) for g, t, o in rows] + [("one side", True, 1.0, True)], "by string, is_a boolean, t double, seen boolean")
+    row, = stats.log_rank(df, ["by"], "is_a", "t", "seen").collect()
+    assert (row.n_a, row.n_b, row.events_a, row.events_b) == (3, 3, 2, 2)
+    assert row.expected_a == pytest.approx(1.2333333333)
+    assert row.chi2 == pytest.approx(0.825273, abs=1e-6) and row.p_value == pytest.approx(math.erfc(math.sqrt(row.chi2 / 2)), abs=1e-12)
+
+
+def test_error_tail(spark):
+    df = spark.createDataFrame([(i / 16,) for i in range(200)], "x double")
+    for row in df.select("x", stats.error_tail(F.col("x")).alias("tail")).collect():
+        assert row.tail == pytest.approx(math.erfc(row.x), rel=1e-9, abs=1e-15)
+
+
+def test_fisher_by_listing_tables(spark):
+    rng = random.Random(5)
+    rows = [tuple(rng.randrange(limit) for _ in range(4)) for limit in (2, 5, 30, 90) for _ in range(15)] + [(0, 0, 0, 0)]
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "i int, a long, b long, c long, d long")
+    for row in stats.fisher_exact(df, ["i"]).collect():
+        r1, r2, c1 = row.a + row.b, row.c + row.d, row.a + row.c
+        chances = {k: math.comb(r1, k) * math.comb(r2, c1 - k) for k in range(max(0, c1 - r2), min(r1, c1) + 1)}
+        want = sum(w for w in chances.values() if w <= chances[row.a] * (1 + 1e-7)) / sum(chances.values())
+        assert row.p_value == pytest.approx(want, rel=1e-9)
+
+
+def test_fisher_with_large_margins(spark):
+    df = spark.createDataFrame([(1, 5_001_000, 4_999_000, 4_999_000, 5_001_000), (2, 10**7, 5, 5, 10**7)], "i int, a long, b long, c long, d long")
+    near, far = sorted(stats.fisher_exact(df, ["i"]).collect())
+    assert 0 < near.p_value < 1 and near.p_value == pytest.approx(math.erfc((1000 - 0.5) / math.sqrt(10**7 / 8) / math.sqrt(2)), rel=0.01)
+    assert far.p_value == 0

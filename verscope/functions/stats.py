@@ -1,8 +1,9 @@
 """Grouped statistics as DataFrame transformations.
 
 No sample is collected to the driver. Every statistic that needs an order first counts
-the distinct values of a group. Their running totals come from `running_totals`, which
-splits a group into ranges of values, so a group of any size is spread over many tasks.
+the distinct values of a group, once, and keeps them as a checkpoint. Their running totals come
+from `running_totals`, which splits a group into ranges of values that are about equally full, so a
+group of any size is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,21 +13,24 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SUMMARY_COLUMNS = ["n", "mean", "std", "min", "q25", "median", "q75", "max"]
+from verscope.session import settled
 
+#: Ranges of values that a group is split into.
+RANGES = 64
 
-def value_range(value: F.Column) -> F.Column:
-    """A number that never falls while the value rises: about 32 ranges for each doubling."""
-    return F.signum(value) * F.floor(32 * F.log2(1 + F.abs(value)))
+SUMMARY_COLUMNS = ["n", "mean", "std", "min", "q25", "median", "q75", "max"]
 
 
 def running_totals(rows: DataFrame, by: list[str], value: str, columns: list[str]) -> DataFrame:
     """Adds `upto_x` and `all_x` for each column x: its sum up to a row's value, and in the group.
 
-    `rows` has one row per group and value. Sums run inside each range of values; what the
-    ranges before hold comes from a small table of one row per range.
+    `rows` has one row per group and value, and is computed once. Approximate quantiles of a group's
+    values cut it into ranges. Sums run inside each range; what the ranges before hold comes from a
+    small table of one row per range.
     """
-    ranged = rows.withColumn("range", value_range(F.col(value)))
+    rows = settled(rows)
+    cuts = rows.groupBy(*by).agg(F.percentile_approx(value, [i / RANGES for i in range(1, RANGES)], 1000).alias("cuts"))
+    ranged = rows.join(cuts, by).withColumn("range", F.size(F.filter("cuts", lambda cut: cut < F.col(value)))).drop("cuts")
     group, inside = Window.partitionBy(*by), Window.partitionBy(*by, "range").orderBy(value)
     totals = ranged.groupBy(*by, "range").agg(*(F.sum(c).alias(f"upto_{c}") for c in columns))
     totals = totals.select(
@@ -122,13 +126,18 @@ def survival_at(curve: DataFrame, by: list[str], times: list[float]) -> DataFram
     return curve.groupBy(*by).agg(marks.alias("marks")).select(*by, F.inline("marks"))
 
 
+def error_tail(x: F.Column) -> F.Column:
+    """The complementary error function of x >= 0: by its series near 0, and by its continued fraction beyond."""
+    step = lambda s, n: F.struct((s.term * 2 * x * x / (2 * n + 1)).alias("term"), (s.total + s.term).alias("total"))
+    series = F.aggregate(F.sequence(F.lit(1), F.lit(60)), F.struct(x.alias("term"), F.lit(0.0).alias("total")), step, lambda s: s.total)
+    fraction = F.aggregate(F.sequence(F.lit(100), F.lit(1)), x, lambda f, n: x + n / 2 / f)
+    density = F.exp(-x * x) / math.sqrt(math.pi)
+    return F.when(x < 2, 1 - 2 * density * series).otherwise(density / fraction)
+
+
 def normal_tail(z: F.Column) -> F.Column:
-    """Upper tail 1 - Phi(z) of the standard normal (Abramowitz-Stegun 26.2.17)."""
-    x = F.abs(z)
-    t = 1.0 / (1.0 + 0.2316419 * x)
-    poly = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937
-                + t * (-1.821255978 + t * 1.330274429))))
-    upper = F.exp(-x * x / 2.0) / math.sqrt(2 * math.pi) * poly
+    """Upper tail 1 - Phi(z) of the standard normal."""
+    upper = error_tail(F.abs(z) / math.sqrt(2)) / 2
     return F.when(z >= 0, upper).otherwise(1.0 - upper)
 
 
@@ -178,41 +187,62 @@ def rank_tests(df: DataFrame, by: list[str], side: str, value: str) -> DataFrame
             .withColumn("magnitude", magnitude(F.col("delta"))))
 
 
+def log_rank(df: DataFrame, by: list[str], side: str, duration: str, observed: str) -> DataFrame:
+    """Log-rank test of whether two groups' survival curves differ; `side` is true for group A.
+
+    At each duration, A's expected events are its share of those still at risk. Groups that lack a
+    side have no row; without any spread, chi2 and p_value are null.
+    """
+    per_time = df.groupBy(*by, F.col(duration).alias("t")).agg(
+        F.count("*").alias("n"), F.count_if(side).alias("m"), F.count_if(observed).alias("d"), F.count_if(F.col(observed) & F.col(side)).alias("d_a"))
+    at_risk = lambda c: F.col(f"all_{c}") - F.col(f"upto_{c}") + F.col(c)
+    risks = running_totals(per_time, by, "t", ["n", "m"]).withColumns({"risk": at_risk("n"), "risk_a": at_risk("m")})
+    share, d, n = F.col("risk_a") / F.col("risk"), F.col("d"), F.col("risk")
+    spread = F.when(n > 1, d * share * (1 - share) * (n - d) / (n - 1)).otherwise(0.0)
+    totals = risks.groupBy(*by).agg(
+        F.sum("m").alias("n_a"), F.sum(F.col("n") - F.col("m")).alias("n_b"), F.sum("d_a").alias("events_a"), F.sum(d - F.col("d_a")).alias("events_b"),
+        F.sum(d * share).alias("expected_a"), F.sum(spread).alias("w")).where("n_a > 0 AND n_b > 0")
+    chi2 = F.when(F.col("w") > 0, F.pow(F.col("events_a") - F.col("expected_a"), 2) / F.col("w"))
+    return totals.withColumn("chi2", chi2).drop("w").withColumn("p_value", F.when(F.col("chi2").isNotNull(), error_tail(F.sqrt(F.col("chi2") / 2))))
+
+
+def log_factorial(n: F.Column) -> F.Column:
+    """ln n! of a whole number: from a short table, and by Stirling's series from there on."""
+    known = F.array(*(F.lit(math.lgamma(i + 1)) for i in range(17)))
+    x = n.cast("double")
+    series = x * F.log(x) - x + F.log(2 * math.pi * x) / 2 + 1 / (12 * x) - 1 / (360 * F.pow(x, 3)) + 1 / (1260 * F.pow(x, 5))
+    return F.when(n < 17, F.get(known, n.cast("int"))).otherwise(series)
+
+
 def fisher_exact(df: DataFrame, by: list[str]) -> DataFrame:
     """Odds ratio and two-sided Fisher exact p of 2x2 tables with cells a, b, c, d.
 
-    Enumerates the tables with the same margins (`explode(sequence)`), weighting
-    each by its hypergeometric probability, built as a running sum of log ratios.
+    Tables with the same margins are weighed against the likeliest one. Only those within 40
+    standard deviations of it count; the others' weights are nothing beside theirs.
     """
-    r1, r2, c1 = F.col("a") + F.col("b"), F.col("c") + F.col("d"), F.col("a") + F.col("c")
-    tables = (df.withColumn("r1", r1).withColumn("r2", r2).withColumn("c1", c1)
-              .withColumn("k", F.explode(F.sequence(F.greatest(F.lit(0).cast("bigint"), F.col("c1") - F.col("r2")),
-                                                    F.least(F.col("r1"), F.col("c1"))))))
-    step = F.log(((F.col("r1") - F.col("k") + 1) * (F.col("c1") - F.col("k") + 1))
-                 / (F.col("k") * (F.col("r2") - F.col("c1") + F.col("k"))))
-    lo_k = F.greatest(F.lit(0).cast("bigint"), F.col("c1") - F.col("r2"))
-    w = Window.partitionBy(*by).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    tables = (tables.withColumn("step", F.when(F.col("k") == lo_k, F.lit(0.0)).otherwise(step))
-              .withColumn("lw", F.sum("step").over(w)))
-    whole = Window.partitionBy(*by)
-    tables = (tables.withColumn("w", F.exp(F.col("lw") - F.max("lw").over(whole)))
-              .withColumn("obs", F.max(F.when(F.col("k") == F.col("a"), F.col("w"))).over(whole)))
-    p = (tables.groupBy(*by)
-         .agg(F.sum(F.when(F.col("w") <= F.col("obs") * (1 + 1e-7), F.col("w"))).alias("num"),
-              F.sum("w").alias("den")))
-    ad = F.col("a") * F.col("d")
-    bc = F.col("b") * F.col("c")
-    odds = (F.when(bc != 0, ad.cast("double") / bc)
-            .when(ad > 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
-    return (df.join(p, by, "left")
-            .select(*by, "a", "b", "c", "d", odds.alias("odds"),
-                    F.least(F.lit(1.0), F.col("num") / F.col("den")).alias("p_value")))
+    a, b, c, d = (F.col(name).cast("double") for name in "abcd")
+    r1, r2, c1, c2 = a + b, c + d, a + c, b + d
+    total = r1 + r2
+    mode = F.floor((r1 + 1) * (c1 + 1) / (total + 2))
+    width = F.ceil(40 * F.sqrt(F.when(total > 0, r1 / total * r2 / total * c1 / total * c2).otherwise(0.0))) + 50
+    margins = df.withColumns({"r1": r1.cast("bigint"), "c1": c1.cast("bigint"), "rest": (r2 - c1).cast("bigint"), "mode": mode.cast("bigint"), "width": width.cast("bigint")})
+    log_weight = lambda k: -sum((log_factorial(F.col("r1") - k), log_factorial(F.col("c1") - k), log_factorial(F.col("rest") + k)), log_factorial(k))
+    margins = margins.withColumn("top", log_weight(F.col("mode")))
+    weight = lambda k: F.exp(log_weight(k) - F.col("top"))
+    cells = F.sequence(F.greatest(F.lit(0).cast("bigint"), -F.col("rest"), F.col("mode") - F.col("width")),
+                       F.least("r1", "c1", F.col("mode") + F.col("width")))
+    weighed = margins.select(*by, "a", "b", "c", "d", weight(F.col("a").cast("bigint")).alias("own"), F.transform(cells, weight).alias("weights"))
+    added = lambda weights: F.aggregate(weights, F.lit(0.0), lambda s, w: s + w)
+    p = added(F.filter("weights", lambda w: w <= F.col("own") * (1 + 1e-7))) / added(F.col("weights"))
+    ad, bc = a * d, b * c
+    odds = F.when(bc != 0, ad / bc).when(ad > 0, F.lit(float("inf"))).otherwise(F.lit(float("nan")))
+    return weighed.select(*by, "a", "b", "c", "d", odds.alias("odds"), F.least(F.lit(1.0), p).alias("p_value"))
 
 
 def box_summary(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Box-plot numbers: quartiles, 1.5 IQR whiskers and the count of outliers."""
-    values = counted(df, by, value)
-    quartiles = running_totals(values, by, "v", ["n"]).groupBy(*by).agg(
+    values = running_totals(counted(df, by, value), by, "v", ["n"])
+    quartiles = values.groupBy(*by).agg(
         F.max("all_n").alias("total"), quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"))
     boxes = quartiles.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")

@@ -45,21 +45,34 @@ def phase_tests(spark: SparkSession, dump_dir: str) -> DataFrame:
     return stats.rank_tests(m, ["metric", "ecosystem"], "is_a", "value")
 
 
+def paired(rows: DataFrame) -> DataFrame:
+    """Each row once for every pair of ecosystems that its `group` belongs to (a fixed fan-out)."""
+    pairs = [(a, b) for i, a in enumerate(ECOSYSTEMS) for b in ECOSYSTEMS[i + 1:]]
+    mine = F.filter(F.array(*(F.struct(F.lit(a).alias("group_a"), F.lit(b).alias("group_b")) for a, b in pairs)),
+                    lambda pair: (pair.group_a == F.col("group")) | (pair.group_b == F.col("group")))
+    return rows.select("*", F.inline(mine)).withColumn("is_a", F.col("group") == F.col("group_a"))
+
+
+def survival_tests(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Log-rank tests: time to 1.0.0 between ecosystems, and time to the last release between phases."""
+    one = rp.time_to_one_sample(spark, dump_dir).withColumn("group", F.col("ecosystem"))
+    between = paired(one.withColumn("sample", F.lit("one")).union(one.where("date_zero IS NOT NULL").withColumn("sample", F.lit("one_from_zero"))))
+    phase = lambda name: F.concat_ws(" ", "ecosystem", F.lit(name))
+    inactive = rp.inactivity_sample(spark, dump_dir).select(
+        F.lit("inactivity").alias("sample"), phase("0.y.z").alias("group_a"), phase(">=1.0.0").alias("group_b"),
+        (F.col("phase") == "0.y.z").alias("is_a"), "duration", "observed")
+    rows = inactive.unionByName(between.select(inactive.columns))
+    return stats.log_rank(rows, ["sample", "group_a", "group_b"], "is_a", "duration", "observed")
+
+
 def ecosystem_pair_tests(spark: SparkSession, dump_dir: str) -> DataFrame:
     """The same tests for each pair of ecosystems, on delay and the repository metrics."""
     delays = rp.release_delays(spark, dump_dir).select(
         F.lit("delay").alias("metric"), "ecosystem", F.col("delay").alias("value"))
     repo = rr.repository_metrics(spark, dump_dir).select("metric", "ecosystem", "value")
     values = delays.unionByName(repo).filter(F.col("value").isNotNull())
-    pairs = [(a, b) for i, a in enumerate(ECOSYSTEMS) for b in ECOSYSTEMS[i + 1:]]
-    # Each value joins the three pairs its ecosystem belongs to (a fixed fan-out).
-    mine = F.array(*[F.struct(F.lit(a).alias("ecosystem_a"), F.lit(b).alias("ecosystem_b"))
-                     for a, b in pairs])
-    expanded = (values.select("metric", "ecosystem", "value", F.explode(mine).alias("p"))
-                .filter((F.col("p.ecosystem_a") == F.col("ecosystem"))
-                        | (F.col("p.ecosystem_b") == F.col("ecosystem")))
-                .select("metric", "p.ecosystem_a", "p.ecosystem_b", "value",
-                        (F.col("ecosystem") == F.col("p.ecosystem_a")).alias("is_a")))
+    expanded = paired(values.withColumn("group", F.col("ecosystem"))).select(
+        "metric", F.col("group_a").alias("ecosystem_a"), F.col("group_b").alias("ecosystem_b"), "value", "is_a")
     return stats.rank_tests(expanded, ["metric", "ecosystem_a", "ecosystem_b"], "is_a", "value")
 
 

@@ -281,53 +281,64 @@ def permissiveness_summary(spark: SparkSession, dump_dir: str) -> DataFrame:
             .select("ecosystem", "measure", *stats.SUMMARY_COLUMNS))
 
 
+def dependency_changes(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """How many dependencies a release adds, removes or constrains anew, by release type and phase.
+
+    Each release's targets, with their constraints, meet those of the release before it.
+    """
+    deltas = ver.version_deltas(tables.convert_releases(spark, dump_dir).withColumn("version", ver.phase(F.col("major"))))
+    later = deltas.where("rank > 1").select("ecosystem", F.col("package").alias("source"), "rank", F.col("version").alias("phase"), "release_type")
+    needs = (tables.converted_edges(spark, dump_dir).groupBy("ecosystem", "source", "rank", "target")
+             .agg(F.array_sort(F.collect_set("constraint")).alias("constraints")))
+    sides = needs.select("*", F.inline(F.array(F.struct(F.col("rank").alias("at"), F.lit(True).alias("new")), F.struct((F.col("rank") + 1).alias("at"), F.lit(False).alias("new")))))
+    side = lambda new: F.max(F.when(F.col("new") == new, F.col("constraints")))
+    now, before = F.col("now"), F.col("before")
+    targets = (sides.groupBy("ecosystem", "source", F.col("at").alias("rank"), "target").agg(side(True).alias("now"), side(False).alias("before"))
+               .groupBy("ecosystem", "source", "rank").agg(F.count_if(before.isNull()).alias("added"), F.count_if(now.isNull()).alias("removed"), F.count_if(now != before).alias("changed")))
+    count = lambda c: F.coalesce(c, F.lit(0))
+    rows = later.join(targets, ["ecosystem", "source", "rank"], "left")
+    altered = count(F.col("added")) + count(F.col("removed")) + count(F.col("changed")) > 0
+    return rows.groupBy("ecosystem", "phase", "release_type").agg(
+        F.count("*").alias("releases"), (F.count_if(altered) / F.count("*")).alias("altered"), *(F.avg(count(F.col(c))).alias(c) for c in ("added", "removed", "changed")))
+
+
 # -- what constraints admit -------------------------------------------------
 
-def allowed_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """How many of the target's stable releases each constraint admits, and the highest.
+def rank_ranges(rel: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Which ranks of its target each interval admits: those above `n_lo`, up to `n_hi`.
 
-    Ranks follow version order, so the releases inside `[lo, hi)` are those whose
-    count below `hi` exceeds their count below `lo`. One window per target over its
-    releases and its constraints' bounds (sorted together) gives those counts in a
-    single pass; no constraint is paired with every release of its target.
+    `wanted` has distinct rows of ecosystem, target, the key and `bounds`. Ranks follow version order,
+    so the counts of releases below both ends are all it takes. One window per target over its
+    releases and the bounds (sorted together) gives these counts in a single pass; no constraint is
+    paired with every release of its target. Intervals that admit no release are left out.
     """
+    ends = F.explode(F.array(F.struct(F.lit(True).alias("is_lo"), F.col("b.lo").alias("k")), F.struct(F.lit(False).alias("is_lo"), F.col("b.hi").alias("k"))))
+    bounds = (wanted.select("ecosystem", "target", key, F.posexplode("bounds").alias("i", "b"))
+              .select("ecosystem", "target", key, "i", ends.alias("end")).select("ecosystem", "target", key, "i", "end.*", F.lit(0).alias("kind")))
+    rels = rel.select("ecosystem", F.col("package").alias("target"), version_bound().alias("k"), F.lit(1).alias("kind"))
+    order = Window.partitionBy("ecosystem", "target").orderBy("k", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    counted = bounds.unionByName(rels, allowMissingColumns=True).withColumn("below", F.coalesce(F.sum("kind").over(order), F.lit(0)))
+    return (counted.where("kind = 0").groupBy("ecosystem", "target", key, "i")
+            .agg(F.max(F.when(F.col("is_lo"), F.col("below"))).alias("n_lo"), F.max(F.when(~F.col("is_lo"), F.col("below"))).alias("n_hi"))
+            .where("n_hi > n_lo").drop("i"))
+
+
+def admitted(spark: SparkSession, dump_dir: str, rel: DataFrame) -> DataFrame:
+    """For each target and constraint that admits any release: how many, and the highest rank."""
+    pairs = tables.converted_edges(spark, dump_dir).select("ecosystem", "target", "constraint").distinct()
+    known = tables.declared_constraints(spark, dump_dir).select("ecosystem", "constraint", "bounds")
+    return (rank_ranges(rel, pairs.join(known, ["ecosystem", "constraint"]), "constraint").groupBy("ecosystem", "target", "constraint")
+            .agg(F.sum(F.col("n_hi") - F.col("n_lo")).alias("allowed"), F.max("n_hi").alias("top")))
+
+
+def allowed_releases(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """How many of the target's stable releases each constraint admits, and the highest."""
     rel = tables.convert_releases(spark, dump_dir)
-    edges = tables.converted_edges(spark, dump_dir)
-    pairs = edges.select("ecosystem", "target", "constraint").distinct()
-    dim = tables.declared_constraints(spark, dump_dir)
-    bounds = (pairs.join(dim.select("ecosystem", "constraint", "bounds"), ["ecosystem", "constraint"])
-              .select("ecosystem", "target", "constraint",
-                      F.posexplode_outer("bounds").alias("i", "b")))
-    key = lambda b: F.struct(b.major.alias("major"), b.minor.alias("minor"),
-                             b.patch.alias("patch"), b.side.alias("side"))
-    events = (bounds.filter(F.col("b").isNotNull()).select(
-        "ecosystem", "target", "constraint", "i",
-        F.explode(F.array(F.struct(F.lit("lo").alias("end"), key(F.col("b.lo")).alias("k")),
-                          F.struct(F.lit("hi").alias("end"), key(F.col("b.hi")).alias("k")))).alias("x"))
-        .select("ecosystem", "target", "constraint", "i", "x.end", "x.k", F.lit(0).alias("kind")))
-    rels = rel.select("ecosystem", F.col("package").alias("target"),
-                      F.lit(None).cast("string").alias("constraint"), F.lit(None).cast("int").alias("i"),
-                      F.lit(None).cast("string").alias("end"),
-                      version_bound().alias("k"),
-                      F.lit(1).alias("kind"))
-    allk = events.unionByName(rels, allowMissingColumns=False)
-    w = (Window.partitionBy("ecosystem", "target").orderBy("k", "kind")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    counted = allk.withColumn("below", F.coalesce(F.sum("kind").over(w), F.lit(0)))
-    ends = (counted.filter(F.col("kind") == 0)
-            .groupBy("ecosystem", "target", "constraint", "i")
-            .agg(F.max(F.when(F.col("end") == "lo", F.col("below"))).alias("n_lo"),
-                 F.max(F.when(F.col("end") == "hi", F.col("below"))).alias("n_hi")))
-    per = (ends.groupBy("ecosystem", "target", "constraint")
-           .agg(F.sum(F.col("n_hi") - F.col("n_lo")).alias("allowed"),
-                F.max(F.when(F.col("n_hi") > F.col("n_lo"), F.col("n_hi"))).alias("top")))
-    names = rel.select("ecosystem", F.col("package").alias("target"), F.col("rank").alias("top"),
-                       F.col("version").alias("highest"))
-    out = (pairs.join(per, ["ecosystem", "target", "constraint"], "left")
-           .join(names, ["ecosystem", "target", "top"], "left"))
-    return out.select("ecosystem", "target", "constraint",
-                      F.coalesce("allowed", F.lit(0)).cast("bigint").alias("allowed"),
-                      F.when(F.col("allowed") > 0, F.col("highest")).alias("highest"))
+    pairs = tables.converted_edges(spark, dump_dir).select("ecosystem", "target", "constraint").distinct()
+    names = rel.select("ecosystem", F.col("package").alias("target"), F.col("rank").alias("top"), F.col("version").alias("highest"))
+    return (pairs.join(admitted(spark, dump_dir, rel), ["ecosystem", "target", "constraint"], "left")
+            .join(names, ["ecosystem", "target", "top"], "left")
+            .select("ecosystem", "target", "constraint", F.coalesce("allowed", F.lit(0)).cast("bigint").alias("allowed"), "highest"))
 
 
 def outdated_dependencies(spark: SparkSession, dump_dir: str) -> DataFrame:

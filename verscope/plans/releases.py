@@ -298,9 +298,9 @@ def activity_evolution(spark: SparkSession, dump_dir: str, days: int = 365) -> D
             .withColumn("active_pre_ratio", _share(F.col("a_pre"), F.col("active"))))
 
 
-def inactivity_survival(spark: SparkSession, dump_dir: str, cutoff: str = ACTIVE_SINCE,
-                        censor: str = snap.CENSOR_DATE) -> DataFrame:
-    """Kaplan-Meier curve of time from first to last release, per last phase.
+def inactivity_sample(spark: SparkSession, dump_dir: str, cutoff: str = ACTIVE_SINCE,
+                      censor: str = snap.CENSOR_DATE) -> DataFrame:
+    """Each package's time from first to last release, with the phase of its last one.
 
     A history counts as finished (observed) when its first release predates the
     cut-off (the default definition, kept as a parameter); others are censored
@@ -312,10 +312,15 @@ def inactivity_survival(spark: SparkSession, dump_dir: str, cutoff: str = ACTIVE
                 F.max_by(F.struct("date", "major"), "rank").alias("l")))
     observed = F.col("first") < snap.ts(cutoff)
     end = F.when(observed, F.col("l.date")).otherwise(snap.ts(censor))
-    sample = per.select("ecosystem", ver.phase(F.col("l.major")).alias("phase"),
-                        snap.months_between_micros(end, F.col("first")).alias("duration"),
-                        observed.alias("observed"))
-    return stats.kaplan_meier(sample, ["ecosystem", "phase"], "duration", "observed")
+    return per.select("ecosystem", ver.phase(F.col("l.major")).alias("phase"),
+                      snap.months_between_micros(end, F.col("first")).alias("duration"),
+                      observed.alias("observed"))
+
+
+def inactivity_survival(spark: SparkSession, dump_dir: str, cutoff: str = ACTIVE_SINCE,
+                        censor: str = snap.CENSOR_DATE) -> DataFrame:
+    """Kaplan-Meier curve of time from first to last release, per last phase."""
+    return stats.kaplan_meier(inactivity_sample(spark, dump_dir, cutoff, censor), ["ecosystem", "phase"], "duration", "observed")
 
 
 def zero_release_monthly(spark: SparkSession, dump_dir: str) -> DataFrame:
@@ -392,7 +397,8 @@ def frequency_ratio(spark: SparkSession, dump_dir: str) -> DataFrame:
 
 # -- reaching 1.0.0 ---------------------------------------------------------
 
-def _time_to_one_sample(spark: SparkSession, dump_dir: str, censor: str) -> DataFrame:
+def time_to_one_sample(spark: SparkSession, dump_dir: str, censor: str = snap.CENSOR_DATE) -> DataFrame:
+    """Each package's months from its first 0.y.z release to its first later one; 0 if it had none in 0.y.z."""
     b = barrier(spark, dump_dir)
     observed = F.col("date_nonzero").isNotNull()
     end = F.coalesce(F.col("date_nonzero"), snap.ts(censor))
@@ -403,7 +409,7 @@ def _time_to_one_sample(spark: SparkSession, dump_dir: str, censor: str) -> Data
 
 def time_to_one(spark: SparkSession, dump_dir: str, censor: str = snap.CENSOR_DATE) -> DataFrame:
     """Survival until the first >=1.0.0 release, read at fixed month marks."""
-    sample = _time_to_one_sample(spark, dump_dir, censor)
+    sample = time_to_one_sample(spark, dump_dir, censor)
     curve = stats.kaplan_meier(sample, ["ecosystem"], "duration", "observed")
     return stats.survival_at(curve, ["ecosystem"], TIME_TO_ONE_MARKS)
 
@@ -411,7 +417,7 @@ def time_to_one(spark: SparkSession, dump_dir: str, censor: str = snap.CENSOR_DA
 def time_to_one_from_zero(spark: SparkSession, dump_dir: str,
                           censor: str = snap.CENSOR_DATE) -> DataFrame:
     """Survival until 1.0.0 for packages with a 0.y.z release: censored and crossers only."""
-    sample = _time_to_one_sample(spark, dump_dir, censor).filter(F.col("date_zero").isNotNull())
+    sample = time_to_one_sample(spark, dump_dir, censor).filter(F.col("date_zero").isNotNull())
     cohorts = (sample.withColumn("curve", F.lit("censored"))
                .unionByName(sample.filter(F.col("observed")).withColumn("curve", F.lit("uncensored"))))
     curve = stats.kaplan_meier(cohorts, ["ecosystem", "curve"], "duration", "observed")

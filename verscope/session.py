@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp_ntz arithmetic and
 # adaptive execution for runtime broadcast decisions, partition coalescing and
@@ -33,8 +33,16 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "ver
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a temporary one only where none is set."""
+    """The shared folder named in `spark.checkpoint.dir`; a temporary one on a single machine without it."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="verscope-"))
     return context.getCheckpointDir()
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """df, computed once and kept as a checkpoint, for plans that read it more than once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -39,7 +39,7 @@ def listing(spark: SparkSession, folder: str) -> list[str]:
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A dump table from CSV files as published, its columns found by their headers.
 
-    An empty field is null, and times may end in ' UTC'. All other text stays as it is, line
+    An empty field is null, as is one that its type cannot hold, and times may end in ' UTC'. All other text stays as it is, line
     breaks included, so a file is read by one task: a large table should come in many files.
     """
     rows = spark.read.csv(path, header=True, multiLine=True, lineSep="\n", escape='"',
@@ -50,7 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         text = F.col(f"`{headers[field.name]}`")
         if isinstance(field.dataType, TimestampNTZType):
             text = F.regexp_replace(text, " UTC$", "")
-        return text.cast(field.dataType).alias(field.name)
+        return text.try_cast(field.dataType).alias(field.name)
 
     return rows.select(*map(value, StructType.fromDDL(schema)))
 
