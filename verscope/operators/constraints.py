@@ -22,6 +22,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verscope.session import settled
+
 #: Sorts behind every part.
 ENDLESS = "~"
 BOUND = "struct<major:string,minor:string,patch:string,side:int>"
@@ -203,10 +205,11 @@ def parse_constraints(constraints: DataFrame) -> DataFrame:
 
     Returns `bounds` (as sortable text), `intervals` (versions as 'M.m.p', hi null if unbounded)
     and i_empty, i_major, i_minor, i_patch, i_dev. Null constraints are left out; blank ones allow
-    every version.
+    every version. The result is computed once and kept: otherwise filters on the flags would move
+    below the search for distinct constraints, and read a constraint wherever it occurs.
     """
     known = constraints.select("ecosystem", "constraint").where("constraint is not null").distinct()
-    return with_flags(known.withColumn("bounds", bounds_of_constraint()))
+    return settled(with_flags(known.withColumn("bounds", bounds_of_constraint())))
 
 
 def with_flags(parsed: DataFrame) -> DataFrame:
