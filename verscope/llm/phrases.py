@@ -125,9 +125,12 @@ def phrases_of(block: Block, longest: int, known: Callable) -> Counter:
     Runs with one fingerprint are compared word by word with the first of them.
     """
     found: Counter = Counter()
+    fits = np.ones(len(block.ids) + 1, bool)
     for length in range(1, longest + 1):
         prints, whole = block.runs(length)
-        places = np.flatnonzero(whole & known(prints))
+        # The table lets some rare runs through, but seldom together with both runs inside them.
+        fits = whole & known(prints) & fits[:len(prints)] & fits[1:len(prints) + 1]
+        places = np.flatnonzero(fits)
         _, first, which = np.unique(prints[places], return_index=True, return_inverse=True)
         first = places[first]
         same = np.ones(len(places), bool)
