@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
@@ -36,23 +36,71 @@ def listing(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A dump table from CSV files as published, its columns found by their headers.
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files: `text` as it stands, its `fields`, and the `header` of its file.
 
-    An empty field is null, as is one that its type cannot hold, and times may end in ' UTC'. All other text stays as it is, line
-    breaks included, so a file is read by one task: a large table should come in many files.
+    Quoted fields may hold line breaks, so where a record ends depends on all quotes before it. Files
+    are still read in splits, by many tasks: each split counts its quotes and the records that begin in
+    it, for both cases of what comes before, and a small table of splits tells which case holds.
+    An empty field is null.
     """
-    rows = spark.read.csv(path, header=True, multiLine=True, lineSep="\n", escape='"',
-                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    headers = {header.strip().lower().replace(" ", "_"): header for header in rows.columns}
+    split = ["file", "start"]
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"), quotes.alias("quotes"))
+    upto = Window.partitionBy(*split).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    before = (F.sum("quotes").over(upto) - F.col("quotes")) % 2
+    lines = lines.withColumn("before", before).withColumns({
+        f"begun_{case}": F.sum((F.col("before") == case).cast("int")).over(upto) for case in (0, 1)})
+
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*split).agg(F.sum("quotes").alias("quotes"), F.max("begun_0").alias("begun_0"), F.max("begun_1").alias("begun_1"))
+    splits = splits.select(*split, (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).alias("open"), "begun_0", "begun_1")
+    begun = F.when(F.col("open") == 0, F.col("begun_0")).otherwise(F.col("begun_1"))
+    splits = splits.select(*split, "open", F.coalesce(F.sum(begun).over(earlier), F.lit(0)).alias("records"))
+    # One row for each split of a file: small beside what a split holds.
+    placed = lines.join(F.broadcast(splits), split).select(
+        "file", "start", "line", "value", (F.col("records") + begun).alias("record"),
+        ((F.col("before") == F.col("open")) & (F.col("quotes") % 2 == 0)).alias("whole"))
+
+    parts = F.transform(F.array_sort(F.collect_list(F.struct("start", "line", "value"))), lambda part: part.value)
+    joined = placed.where("not whole").groupBy("file", "record").agg(F.array_join(parts, "\n").alias("text"))
+    records = placed.where("whole").select("file", "record", F.col("value").alias("text")).union(joined)
+    plain = lambda field: F.when(field.startswith('"'), F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))).otherwise(field)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(r'\G,("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'), F.lit(1))
+    records = records.where("text != ''").select("file", "record", "text", F.transform(fields, lambda field: F.nullif(plain(field), F.lit(""))).alias("fields"))
+    headers = records.where("record = 1").select("file", F.transform("fields", lambda name: F.replace(F.lower(F.trim(name)), F.lit(" "), F.lit("_"))).alias("header"))
+    return records.where("record > 1").join(F.broadcast(headers), "file")  # one row for each file
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, unreadable: bool = False) -> DataFrame:
+    """A dump table from CSV files as published, each file's columns found by its own header.
+
+    An empty field is null, as is one that its type cannot hold, and times may end in ' UTC'. All other
+    text stays as it is. Records with too few or too many fields are left out; `rejected_records` has them.
+    With `unreadable`, only those records come that have a value which its type cannot hold.
+    """
+    text = lambda field: F.get("fields", F.array_position("header", field.name).cast("int") - 1)
 
     def value(field: StructField) -> Column:
-        text = F.col(f"`{headers[field.name]}`")
-        if isinstance(field.dataType, TimestampNTZType):
-            text = F.regexp_replace(text, " UTC$", "")
-        return text.try_cast(field.dataType).alias(field.name)
+        plain = F.regexp_replace(text(field), " UTC$", "") if isinstance(field.dataType, TimestampNTZType) else text(field)
+        return plain.try_cast(field.dataType)
+
+    columns = StructType.fromDDL(schema)
+    records = csv_records(spark, path).where(F.size("fields") == F.size("header"))
+    if unreadable:
+        records = records.where(F.exists(F.array(*(text(c).isNotNull() & value(c).isNull() for c in columns)), lambda lost: lost))
+    return records.select(*(value(c).alias(c.name) for c in columns))
+
 
-    return rows.select(*map(value, StructType.fromDDL(schema)))
+def rejected_records(spark: SparkSession, path: str) -> DataFrame:
+    """The original text of records whose number of fields is not that of their file's header.
+
+    The platform is read as if only fields behind it were missing.
+    """
+    platform = F.get("fields", F.array_position("header", F.lit("platform")).cast("int") - 1)
+    return csv_records(spark, path).where(F.size("fields") != F.size("header")).select("file", "record", platform.alias("platform"), "text")
 
 
 def _read(spark: SparkSession, dump_dir: str, name: str, schema: str) -> DataFrame:
