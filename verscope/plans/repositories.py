@@ -57,12 +57,12 @@ def repository_profile(spark: SparkSession, dump_dir: str) -> DataFrame:
 
 
 def _usage(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Whether each package is used; one with several repositories has a row for each."""
     last = rp._last(spark, dump_dir).select("ecosystem", "package", "phase", "releases")
     users = (tables.convert_dependencies(spark, dump_dir)
              .groupBy("ecosystem", F.col("target").alias("package"))
              .agg(F.count_distinct("source").alias("dependent_packages")))
-    projects = (convert_repositories(spark, dump_dir).groupBy("ecosystem", "package")
-                .agg(F.max("dependent_projects").alias("dependent_projects")))
+    projects = convert_repositories(spark, dump_dir).select("ecosystem", "package", "dependent_projects")
     u = (last.join(users, ["ecosystem", "package"], "left")
          .join(projects, ["ecosystem", "package"], "left"))
     used = (F.coalesce("dependent_packages", F.lit(0)) + F.coalesce("dependent_projects", F.lit(0))) > 0
