@@ -88,6 +88,9 @@ def test_near_duplicates_keep_one_of_each(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 9]
+    shared = [(1, text, 1), (1, "quite another text", 2), (None, "one without an id", 3), (None, "a second such row", 4), (None, "a second such row", 5)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(shared, docs.schema)).collect()
+    assert sorted(r.text for r in kept) == sorted({row[1] for row in shared})
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -143,10 +146,39 @@ def test_chat_round_trip():
         assert chat_format.unescape(piece[start:end]) == (text if role == "assistant" else "")
 
 
+def test_chat_parts_read_back_wherever_they_are_split():
+    rng = random.Random(9)
+    # Made-up pieces of marks and placeholders, which neighbouring parts can join to whole ones.
+    bits = ["[", "<", "\\", "/", "INST] ", "[INST", "]", "s>", "\n", "</s", ">\n", "SYS]", "image", " 1>", "audio 2>", "TURN a] ", " [/TURN]\n", "x", ""]
+    for _ in range(3000):
+        turns = []
+        for _ in range(rng.randrange(1, 4)):
+            parts = [
+                {"type": rng.choice(["image", "audio", "document"]), "reference": "r", "width": 9, "height": 9, "seconds": 1.0, "pages": 1}
+                if rng.random() < 0.2 else {"type": "text", "text": "".join(rng.choices(bits, k=rng.randrange(4)))}
+                for _ in range(rng.randrange(6))
+            ]
+            turns.append((rng.choice(["user", "assistant", "system", "a tool"]), parts))
+        expected = []
+        for role, parts in turns:
+            joined, number = [], 0
+            for part in parts:
+                if part["type"] != "text":
+                    number += 1
+                    joined.append((part["type"], number))
+                elif joined and joined[-1][0] == "text":
+                    joined[-1] = ("text", joined[-1][1] + part["text"])
+                else:
+                    joined.append(("text", part["text"]))
+            expected.append((role, [part for part in joined if part[1] != ""]))
+        text = "".join(chat_format.piece(role, parts)[0] for role, parts in turns)
+        assert [(role, chat_format.read_parts(content)) for role, content in chat_format.read_contents(text)] == expected
+
+
 def test_chat_parts_and_digests(spark):
     image = {"type": "image", "text": None, "reference": "a.png", "width": 56, "height": 29, "seconds": None, "pages": None}
     piece = chat_format.piece("user", [{"type": "text", "text": "see "}, image])
-    assert piece[0] == "[INST] see <image> [/INST]\n" and piece[3] == [{"type": "image", "reference": "a.png", "tokens": 4}]
+    assert piece[0] == "[INST] see <image 1> [/INST]\n" and piece[3] == [{"type": "image", "reference": "a.png", "tokens": 4}]
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (2, None, None, None)]
     part = F.array(F.struct(F.lit("text").alias("type"), "text", *(F.lit(None).cast(k).alias(n) for n, k in [
         ("reference", "string"), ("width", "int"), ("height", "int"), ("seconds", "double"), ("pages", "int")])))
@@ -169,18 +201,25 @@ def test_toxic_words_are_tagged(spark):
     assert toxicity.tagged(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"], nothing).count() == 4
 
 
-def test_chain_marginals_equal_enumeration():
-    rng = np.random.default_rng(0)
-    length, toxicity.CHAIN = toxicity.CHAIN, 6
-    try:
-        emissions, moves = rng.normal(size=(1, 6)), rng.normal(size=(2, 2))
-        weights = {}
-        for tags in np.ndindex(*[2] * 6):
-            weights[tags] = np.exp(sum(e * t for e, t in zip(emissions[0], tags)) + sum(moves[a, b] for a, b in zip(tags, tags[1:])))
-        expected = [sum(w for t, w in weights.items() if t[i]) / sum(weights.values()) for i in range(6)]
-        assert toxicity.marginals(emissions, moves)[0] == pytest.approx(expected)
-    finally:
-        toxicity.CHAIN = length
+def test_chain_marginals_equal_enumeration(monkeypatch):
+    monkeypatch.setattr(toxicity, "ROW", 2)
+    rng, sizes = np.random.default_rng(0), [7, 0, 1, 5]
+    emissions, moves = rng.normal(size=13), rng.normal(size=(2, 2))
+    found = np.split(toxicity.marginals(emissions, toxicity.starts(sizes), moves), np.cumsum(sizes))
+    for own, chances in zip(np.split(emissions, np.cumsum(sizes)), found):
+        weights = {
+            tags: np.exp(sum(e * t for e, t in zip(own, tags)) + sum(moves[a, b] for a, b in zip(tags, tags[1:])))
+            for tags in np.ndindex(*[2] * len(own))
+        }
+        expected = [sum(w for t, w in weights.items() if t[i]) / sum(weights.values()) for i in range(len(own))]
+        assert chances == pytest.approx(np.array(expected))
+
+
+def test_spans_of_many_toxic_words():
+    text = "é vile\U0001F600 vile, ok " * 20_000
+    words = text.encode().translate(toxicity.FOLD).split()
+    found = toxicity.spans(text.encode(), np.array([b"vile" in word for word in words]))
+    assert len(found) == 20_000 and all(text[s["start"] : s["end"]] == "vile\U0001F600 vile" for s in found)
 
 
 def test_compression_tells_good_from_bad(spark):

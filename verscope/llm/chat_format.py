@@ -1,9 +1,9 @@
 """Formats conversations as training text, with a mask of what the model shall learn.
 
 Every turn becomes a piece of text between marks. Its content is a list of typed parts: text is
-written as it is, while an image, a piece of audio or a document becomes a numbered placeholder,
-its reference is recorded, and the tokens that it expands to are counted. Marks inside texts are
-escaped, so the original turns can be read back.
+written as it is, while an image, a piece of audio or a document becomes a placeholder with its
+number in the turn, its reference is recorded, and the tokens that it expands to are counted. Marks
+inside texts are escaped, so the original turns and their parts can be read back.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ TURN = re.compile(
 #: Everything that could be taken for a mark or a placeholder. One more backslash makes it text.
 CONTROL = re.compile(r"([\[<])(\\*)(/?(?:SYS|INST|TURN|image|audio|document)\b|/?s>)")
 ESCAPED = re.compile(r"([\[<])\\(\\*)(/?(?:SYS|INST|TURN|image|audio|document)\b|/?s>)")
+PLACEHOLDER = re.compile(r"<(image|audio|document) (\d+)>")
 PARTS = "array<struct<type:string,text:string,reference:string,width:int,height:int,seconds:double,pages:int>>"
 #: Tokens for each square of so many pixels a side, for each second, and for each page.
 PATCH, PER_SECOND, PER_PAGE = 28, 25, 800
@@ -45,45 +46,72 @@ def unescape(text: str) -> str:
 
 
 class Flattener:
-    """Visits the parts of a conversation in order and keeps what their placeholders stand for."""
+    """Visits the parts of a turn in order and keeps what their placeholders stand for.
+
+    Neighbouring texts are escaped as one, as a mark could begin in one and end in the next.
+    """
 
     def __init__(self) -> None:
         self.attachments: list[dict] = []
+        self.written: list[str] = []
+        self.texts: list[str] = []
 
-    def visit(self, part: dict) -> str:
-        return getattr(self, f"visit_{part['type'] or 'text'}", self.visit_text)(part)
+    def visit(self, part: dict) -> None:
+        {"image": self.visit_image, "audio": self.visit_audio, "document": self.visit_document}.get(part["type"], self.visit_text)(part)
 
-    def visit_text(self, part: dict) -> str:
-        return escape(part["text"] or "")
+    def visit_text(self, part: dict) -> None:
+        self.texts.append(part["text"] or "")
 
-    def visit_image(self, part: dict) -> str:
-        return self.attach(part, ceil((part["width"] or 1) / PATCH) * ceil((part["height"] or 1) / PATCH))
+    def visit_image(self, part: dict) -> None:
+        self.attach(part, ceil((part["width"] or 1) / PATCH) * ceil((part["height"] or 1) / PATCH))
 
-    def visit_audio(self, part: dict) -> str:
-        return self.attach(part, ceil((part["seconds"] or 0) * PER_SECOND))
+    def visit_audio(self, part: dict) -> None:
+        self.attach(part, ceil((part["seconds"] or 0) * PER_SECOND))
 
-    def visit_document(self, part: dict) -> str:
-        return self.attach(part, (part["pages"] or 1) * PER_PAGE)
+    def visit_document(self, part: dict) -> None:
+        self.attach(part, (part["pages"] or 1) * PER_PAGE)
 
-    def attach(self, part: dict, tokens: int) -> str:
+    def attach(self, part: dict, tokens: int) -> None:
         self.attachments.append({"type": part["type"], "reference": part["reference"], "tokens": tokens})
-        return f"<{part['type']}>"
+        self.written += [escape("".join(self.texts)), f"<{part['type']} {len(self.attachments)}>"]
+        self.texts = []
+
+    def content(self) -> str:
+        return "".join(self.written) + escape("".join(self.texts))
 
 
 def piece(role: str | None, parts: list[dict] | None) -> tuple:
     """A turn's text, the range of it that the model learns, and its attachments."""
     visitor = Flattener()
-    content = "".join(map(visitor.visit, parts or []))
+    for part in parts or []:
+        visitor.visit(part)
+    content = visitor.content()
     before, after = MARKS.get(role) or (f"[TURN {quote(role or '', safe='')}] ", " [/TURN]\n")
     end = len(before) + len(content)
     return before + content + after, len(before) if role == "assistant" else end, end, visitor.attachments
 
 
-def read_turns(text: str) -> Iterator[tuple[str, str]]:
-    """Role and content of each turn of a formatted text; placeholders stay."""
+def read_contents(text: str) -> Iterator[tuple[str, str]]:
+    """Role and content of each turn of a formatted text, as it was written."""
     for found in TURN.finditer(text):
         kind = found.lastgroup
-        yield unquote(found["name"]) if kind == "other" else kind, unescape(found[kind])
+        yield unquote(found["name"]) if kind == "other" else kind, found[kind]
+
+
+def read_turns(text: str) -> Iterator[tuple[str, str]]:
+    """Role and text of each turn of a formatted text; placeholders stay."""
+    for role, content in read_contents(text):
+        yield role, unescape(content)
+
+
+def read_parts(content: str) -> list[tuple[str, str | int]]:
+    """The parts of a turn's written content: ("text", the text) or an attachment's type and number."""
+    parts: list[tuple[str, str | int]] = []
+    end = 0
+    for found in PLACEHOLDER.finditer(content):
+        parts += [("text", unescape(content[end : found.start()])), (found[1], int(found[2]))]
+        end = found.end()
+    return [part for part in [*parts, ("text", unescape(content[end:]))] if part[1] != ""]
 
 
 def formatted(turns: DataFrame) -> DataFrame:

@@ -9,9 +9,12 @@ and compare the rest word by word.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import lru_cache
+from itertools import repeat
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from verscope.llm.shared import packed, per_text, settled, table, unpacked
 WINDOW = 13
 SHINGLE = 3
 #: Bytes of benchmark text that are held in memory at once; more text takes more passes.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 8_000_000
 #: A document is contaminated if at least one word in so many is hit.
 ONE_IN = 20
 
@@ -35,39 +38,83 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(FOLD).split()
 
 
-def shingles(tokens: list[bytes], size: int) -> Iterator[tuple[bytes, ...]]:
-    return zip(*(tokens[i:] for i in range(size)))
+def codes(ids: np.ndarray, size: int) -> np.ndarray:
+    """A number for each run of `size` word ids. Few different runs share one; matches are compared word by word."""
+    runs = np.zeros(max(0, len(ids) - size + 1), np.uint64)
+    for at in range(size):
+        runs = (runs ^ ids[at : at + len(runs)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(29)
+    return runs
 
 
 class Windows:
-    """The windows of some items, found by their rarest shingle."""
+    """The windows of some items, found by their rarest shingle.
+
+    The items' words lie in one array. Windows that follow each other mostly share their rarest
+    shingle, so an entry stands for a run of them: where the shingle is, and from where to where the
+    windows begin.
+    """
 
     def __init__(self, items: Iterable[tuple[str, bytes]], window: int = WINDOW) -> None:
-        owners: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
+        holders: dict[bytes, set[str]] = defaultdict(set)
         for item, text in items:
-            tokens = words(text)
-            for start in range(max(1, len(tokens) - window + 1) if tokens else 0):
-                owners[tuple(tokens[start : start + window])].add(item)
-        spread = Counter(s for w in owners for s in set(shingles(w, min(SHINGLE, len(w)))))
-        self.by_prefix: dict[tuple[bytes, ...], list[tuple[int, list[bytes], set[str]]]] = defaultdict(list)
-        for w, holders in owners.items():
-            own = list(shingles(w, min(SHINGLE, len(w))))
+            holders[text.translate(FOLD)].add(item)
+        self.ids: dict[bytes, int] = {}
+        self.holders, pieces = [], []
+        for text, own in holders.items():
+            tokens = text.split()
+            if tokens:
+                self.holders.append(sorted(own))
+                pieces.append(np.fromiter((self.ids.setdefault(w, len(self.ids)) for w in tokens), np.int32, len(tokens)))
+        lengths = np.array([len(piece) for piece in pieces], np.int32)
+        self.words = np.concatenate([*pieces, np.empty(0, np.int32)])
+        self.begins = np.cumsum(lengths) - lengths
+        left = np.repeat(self.begins + lengths, lengths) - np.arange(len(self.words))  # words up to the item's end
+        letters = np.fromiter((min(len(word), 255) for word in self.ids), np.int32, len(self.ids))[self.words]
+        #: By the shingles' size: their codes in order and, beside them, (place, first window, last window, window's length).
+        self.entries: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        widths = np.minimum(lengths, window)
+        for size in np.unique(np.minimum(widths, SHINGLE)).tolist():
+            runs = codes(self.words, size)
+            _, which, counts = np.unique(runs, return_inverse=True, return_counts=True)
             # Among equally rare shingles, the one with the longest word is the rarest in prose.
-            at = min(range(len(own)), key=lambda i: (spread[own[i]], -max(map(len, own[i])), own[i]))
-            self.by_prefix[own[at]].append((at, list(w), holders))
-        self.sizes = sorted({len(s) for s in self.by_prefix})
+            rarity = counts[which] * 256 - np.lib.stride_tricks.sliding_window_view(letters, size).max(axis=1)
+            found = []
+            for width in np.unique(widths[np.minimum(widths, SHINGLE) == size]).tolist():
+                start = np.flatnonzero(left >= window) if width == window else self.begins[widths == width]
+                rarest = np.lib.stride_tricks.sliding_window_view(rarity, width - size + 1).argmin(axis=1)
+                place = rarest[start] + start
+                first = np.flatnonzero(np.diff(place, prepend=-1))
+                last = np.append(first[1:], len(place)) - 1
+                found.append(np.stack([place[first], start[first], start[last], np.full(len(first), width)], axis=1))
+            entries = np.concatenate(found)
+            entries = entries[np.argsort(runs[entries[:, 0]], kind="stable")]
+            self.entries[size] = runs[entries[:, 0]], entries
 
     def search(self, tokens: list[bytes]) -> tuple[list[dict[str, int]], list[str]]:
         """The word ranges that windows cover, and the items they belong to."""
         ranges, found = set(), set()
-        for size in self.sizes:
-            for at in [i for i, s in enumerate(shingles(tokens, size)) if s in self.by_prefix]:
-                for offset, window, holders in self.by_prefix[tuple(tokens[at : at + size])]:
-                    start, end = at - offset, at - offset + len(window)
-                    if start >= 0 and end <= len(tokens) and tokens[start:end] == window:
-                        ranges.add((start, end))
-                        found |= holders
-        return [{"start": start, "end": end} for start, end in sorted(ranges)], sorted(found)
+        ids = np.fromiter(map(self.ids.get, tokens, repeat(-1)), np.int32, len(tokens))
+        for size, (known, entries) in self.entries.items():
+            runs = codes(ids, size)
+            low = np.searchsorted(known, runs)
+            for at in np.flatnonzero(known[np.minimum(low, len(known) - 1)] == runs):
+                for place, first, last, width in entries[low[at] : np.searchsorted(known, runs[at], "right")].tolist():
+                    shift = int(at) - place  # from the item's words to the document's
+                    first, end = max(first, -shift), min(last + width, len(ids) - shift)
+                    apart = np.flatnonzero(self.words[first:end] != ids[first + shift : end + shift]) + first
+                    before, after = apart[apart < place], apart[apart >= place]
+                    first, end = before[-1] + 1 if len(before) else first, after[0] if len(after) else end
+                    if end - first >= width:
+                        ranges.add((int(first) + shift, int(end) + shift))
+                        found.add(int(np.searchsorted(self.begins, place, "right")) - 1)
+        return [{"start": start, "end": end} for start, end in sorted(ranges)], sorted({i for k in found for i in self.holders[k]})
+
+
+@lru_cache(maxsize=1)
+def indexed(block: tuple[tuple[str, bytes], ...], window: int) -> Windows:
+    """The index of a block, built once in each Python worker."""
+    return Windows(block, window)
 
 
 def covered(ranges: Column) -> Column:
@@ -96,10 +143,11 @@ def contamination(
         "ranges": F.array().cast("array<struct<start:int,end:int>>"), "items": F.array().cast("array<string>"),
     })
     for k in range(passes):
-        block = [(r.id, bytes(r.text)) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).collect()]
+        rows_of_pass = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k).collect()
+        block = tuple(sorted((r.id, bytes(r.text)) for r in rows_of_pass))
 
         def search(block=block):
-            index = Windows(block, window)
+            index = indexed(block, window)
             return lambda text: (len(tokens := words(text)), *index.search(tokens))
 
         last = k == passes - 1

@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verscope.llm.shared import per_text, settled, table
@@ -187,6 +187,12 @@ def components(pairs: DataFrame) -> DataFrame:
     return edges
 
 
+def with_roots(prints: DataFrame, max_bits: int, crowded: int) -> DataFrame:
+    """Different fingerprints, `bits`, with the one that stands for their component as `root`."""
+    hung = components(links(prints.select("bits"), max_bits, crowded)).toDF("bits", "root")
+    return prints.join(hung, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, crowded: int = CROWDED
 ) -> DataFrame:
@@ -198,17 +204,24 @@ def near_duplicates(
     if max_bits % 2:
         raise ValueError("max_bits must be even")
     prints = settled(fingerprints(docs, ["doc_id"], shingle))
-    first = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    hung = components(links(first.select("bits"), max_bits, crowded)).toDF("bits", "root")
-    rooted = first.join(hung, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    rooted = with_roots(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), max_bits, crowded)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return prints.join(rooted.join(smallest, "root").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """docs with one row of each component: the one with the smallest doc_id."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """docs with one row of each component: one with the smallest doc_id, where a null counts as 0.
+
+    Rows are told apart by doc_id and text, so different texts that share an id, or have none, are
+    judged each by itself. Texts are shuffled once, to meet the list of rows that stay.
+    """
+    key = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text", F.isnull("doc_id")).alias("mark")]
+    prints = settled(fingerprints(docs.select(*key, "text"), ["id", "mark"]))
+    first = prints.groupBy("bits").agg(F.min(F.struct("id", "mark")).alias("first"))
+    stay = with_roots(first, MAX_BITS, CROWDED).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    rows = docs.select(*key, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).join(stay, ["id", "mark"], "left_semi")
+    repeats = F.row_number().over(Window.partitionBy("id", "mark").orderBy("id"))
+    return rows.withColumn("repeat", repeats).where("repeat = 1").select("row.*")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
