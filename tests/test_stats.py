@@ -151,3 +151,11 @@ def test_fisher_with_large_margins(spark):
     near, far = sorted(stats.fisher_exact(df, ["i"]).collect())
     assert 0 < near.p_value < 1 and near.p_value == pytest.approx(math.erfc((1000 - 0.5) / math.sqrt(10**7 / 8) / math.sqrt(2)), rel=0.01)
     assert far.p_value == 0
+
+
+def test_ranges_are_cut_once(spark):
+    """Approximate quantiles differ from one computation to the next, so no plan may hold them."""
+    rows = spark.range(1000).selectExpr("id % 2 AS g", "id AS v", "1 AS n")
+    totals = stats.running_totals(rows, ["g"], "v", ["n"])
+    assert "percentile_approx" not in totals._jdf.queryExecution().optimizedPlan().toString()
+    assert totals.where("upto_n != (v - g) / 2 + 1 OR all_n != 500").isEmpty()

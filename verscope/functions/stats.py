@@ -26,10 +26,11 @@ def running_totals(rows: DataFrame, by: list[str], value: str, columns: list[str
 
     `rows` has one row per group and value, and is computed once. Approximate quantiles of a group's
     values cut it into ranges. Sums run inside each range; what the ranges before hold comes from a
-    small table of one row per range.
+    small table of one row per range. The cuts are computed once too: they depend on the order in which
+    values arrive, and sums over ranges that were cut differently would not add up.
     """
     rows = settled(rows)
-    cuts = rows.groupBy(*by).agg(F.percentile_approx(value, [i / RANGES for i in range(1, RANGES)], 1000).alias("cuts"))
+    cuts = settled(rows.groupBy(*by).agg(F.percentile_approx(value, [i / RANGES for i in range(1, RANGES)], 1000).alias("cuts")))
     ranged = rows.join(cuts, by).withColumn("range", F.size(F.filter("cuts", lambda cut: cut < F.col(value)))).drop("cuts")
     group, inside = Window.partitionBy(*by), Window.partitionBy(*by, "range").orderBy(value)
     totals = ranged.groupBy(*by, "range").agg(*(F.sum(c).alias(f"upto_{c}") for c in columns))
