@@ -1,5 +1,6 @@
 """Streaming maintenance over several arrival batches and a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -38,3 +39,16 @@ def test_batches_and_restart_match_batch_job(spark, data_dir):
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
     assert len(st._epochs(spark, table)) >= 3
+
+
+def test_what_is_written_grows_with_the_records(spark, tmp_path):
+    """Forty made-up records, one a batch: the table is not written anew with each of them."""
+    rows = [(i, "NPM", f"p{i % 3}", i % 3, f"1.{i % 20}.0", dt.datetime(2019, 1, 1 + i % 28), dt.datetime(2019, 2, 1), dt.datetime(2019, 2, 1)) for i in range(40)]
+    upsert = st.upsert_batch(str(tmp_path))
+    for epoch, row in enumerate(rows):
+        upsert(spark.createDataFrame([row], st.VERSIONS).coalesce(1), epoch)
+    written = sum(spark.read.parquet(str(tmp_path / f"epoch={epoch}")).count() for epoch in range(40))
+    assert written <= 3 * len(rows)
+    got = st.current_keyed(spark, str(tmp_path))
+    want = st.stable_latest(spark.createDataFrame(rows, st.VERSIONS))
+    assert sorted(got.collect()) == sorted(want.collect())

@@ -7,9 +7,12 @@ matter: a late or back-dated record replaces an earlier one exactly when the bat
 job would have chosen it, and nothing is dropped for lateness. Ranks are derived
 from the keyed table, so a late release renumbers the rest of its package.
 
-Progress is checkpointed by Structured Streaming. Every batch writes the merged
-table to its own epoch folder and only then commits, so a restart replays at most
-the last batch, whose folder it overwrites: no loss and no double counting.
+Progress is checkpointed by Structured Streaming. Every batch writes its upserts to its
+own epoch folder and only then commits, so a restart replays at most the last batch,
+whose folder it overwrites: no loss and no double counting. Readers apply the upserts to
+the last whole table. That is written anew whenever the number of batches has grown
+fourfold, so all that is written stays in proportion to the records, however many batches
+they come in.
 """
 
 from __future__ import annotations
@@ -28,13 +31,22 @@ from verscope.sources.dump import VERSIONS, listing
 KEY = ["ecosystem", "package", "major", "minor", "patch"]
 
 
+def upserted(rows: DataFrame) -> DataFrame:
+    """The latest `(date, version)` of each key."""
+    return (rows.groupBy(*KEY).agg(F.max(F.struct("date", "version")).alias("pick"))
+            .select(*KEY, F.col("pick.date").alias("date"), F.col("pick.version").alias("version")))
+
+
+def stable(records: DataFrame) -> DataFrame:
+    """Stable releases of dump version records; a key may repeat."""
+    rel = cleaning.extract_releases(records)
+    return (versions.split_versions(versions.dated_not_spam(rel))
+            .filter(F.col("compliant") & F.col("misc").isNull()).select(*KEY, "date", "version"))
+
+
 def stable_latest(records: DataFrame) -> DataFrame:
     """Stable releases of dump version records, latest `(date, version)` per key."""
-    rel = cleaning.extract_releases(records)
-    stable = (versions.split_versions(versions.dated_not_spam(rel))
-              .filter(F.col("compliant") & F.col("misc").isNull()))
-    return (stable.groupBy(*KEY).agg(F.max(F.struct("date", "version")).alias("pick"))
-            .select(*KEY, F.col("pick.date").alias("date"), F.col("pick.version").alias("version")))
+    return upserted(stable(records))
 
 
 def _epochs(spark: SparkSession, table_dir: str) -> list[int]:
@@ -42,23 +54,35 @@ def _epochs(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(int(name.split("=", 1)[1]) for name in listing(spark, table_dir) if name.startswith("epoch="))
 
 
-def current_keyed(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The keyed table of the latest committed epoch (optionally before a given one)."""
+def holds_all(epoch: int) -> bool:
+    """Whether an epoch's folder holds the whole table: the 1st, 4th, 16th and so on."""
+    return epoch + 1 in (4 ** k for k in range(32))
+
+
+def _written(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The last whole table with all upserts since; a key may repeat."""
     epochs = [e for e in _epochs(spark, table_dir) if before is None or e < before]
     if not epochs:
         return None
-    return spark.read.parquet(os.path.join(table_dir, f"epoch={epochs[-1]}"))
+    whole = max(filter(holds_all, epochs), default=epochs[0])
+    return spark.read.parquet(*(os.path.join(table_dir, f"epoch={e}") for e in epochs if e >= whole))
+
+
+def current_keyed(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The keyed table as of the latest committed epoch (optionally before a given one).
+
+    A package's rows are brought together once, for the upsert and for what ranks them later.
+    """
+    rows = _written(spark, table_dir, before)
+    return None if rows is None else upserted(rows.repartition("ecosystem", "package"))
 
 
 def upsert_batch(table_dir: str):
-    """foreachBatch function merging a micro-batch into the keyed table."""
+    """foreachBatch function writing a micro-batch's upserts, or the table with them applied."""
     def run(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        incoming = stable_latest(batch)
-        previous = current_keyed(spark, table_dir, before=epoch)
-        merged = incoming if previous is None else previous.unionByName(incoming)
-        merged = (merged.groupBy(*KEY).agg(F.max(F.struct("date", "version")).alias("pick"))
-                  .select(*KEY, "pick.date", "pick.version"))
+        rows = stable(batch)
+        previous = _written(batch.sparkSession, table_dir, before=epoch) if holds_all(epoch) else None
+        merged = upserted(rows if previous is None else previous.select(rows.columns).union(rows))
         merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"epoch={epoch}"))
     return run
 
