@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -49,3 +50,14 @@ def test_csv_files_in_splits(spark, tmp_path, split_bytes):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert {tuple(r) for r in got} == {*rows, (None, None, None), (None, "z", "x")} and len(got) == 302
     assert rejected == ["broken,record"] * 2
+
+
+def test_whole_lines_are_not_shuffled(spark, tmp_path):
+    """Long made-up records without line breaks: sorting them out needs no window over lines."""
+    rng = random.Random(3)
+    lines = ["Id,Text"] + [f'{i},"{rng.randbytes(500).hex()}"' for i in range(2000)]
+    (tmp_path / "table.csv").write_text("\n".join(lines))
+    plan = dump.read_csv(spark, str(tmp_path / "table.csv"), "id int, text string")
+    assert plan.where("length(text) = 1000").count() == 2000
+    physical = plan._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"windowspecdefinition\([^)]*line#", physical)
