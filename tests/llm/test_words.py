@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -77,6 +78,17 @@ def test_blocks_and_colliding_fingerprints(monkeypatch, size):
     assert got == want
 
 
+def test_memory_of_hashing_is_bounded():
+    """Twelve million bytes of made-up text: hashing holds a part of them at a time."""
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 12, "text": ["some words of a text.\n" * 45_000] * 12})
+    tracemalloc.start()
+    for _, block in phrases.blocks(iter([batch])):
+        block.runs(3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120 << 20
+
+
 def test_phrases_of_all_documents(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     rows = [(r.lang, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").select("lang", "text").collect()]

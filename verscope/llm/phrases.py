@@ -28,8 +28,8 @@ from verscope.llm.shared import settled, table, texts, word_ids
 LEAST = 100
 LONGEST = 5
 TOP = 2000
-#: Bytes of text that are hashed together, about.
-BLOCK = 16 << 20
+#: Bytes of text that are hashed together, about. A task holds some 25 times as much while it does so.
+BLOCK = 4 << 20
 #: Bits of the table of frequent fingerprints, as a power of two: 64 MB at the most.
 MOST_BITS = 29
 
