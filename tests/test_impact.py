@@ -6,6 +6,7 @@ import random
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from verscope.operators import snapshots as snap
 from verscope.plans import edges, impact, releases, tables
@@ -51,6 +52,30 @@ def test_reach_over_cycles_and_chains(spark):
     assert len({rows[f"c{i}"].reach for i in (9, 10, 11, 12)}) == 1
 
 
+def test_sets_of_a_long_cycle_are_kept_once(spark, monkeypatch):
+    """Thirty packages in a ring: they share one set instead of handing thirty of them round."""
+    sketches = []
+
+    def settled(df, settle=impact.settled):
+        df = settle(df)
+        sketches.append(df.count() if "sketch" in df.columns else 0)
+        return df
+
+    monkeypatch.setattr(impact, "settled", settled)
+    ring = spark.createDataFrame([("NPM", f"r{i}", f"r{(i + 1) % 30}") for i in range(30)], "ecosystem string, source string, target string")
+    got = impact.reach(ring, ring.select("ecosystem", F.col("source").alias("package")))
+    assert {(r.direct, r.reach) for r in got.collect()} == {(1, 29.0)}
+    assert sum(sketches) <= 30
+
+
+def test_heads_of_cycles(spark):
+    links = {(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 4), (0, 1), (5, 9), (9, 10), (6, 7), (7, 6), (8, 6), (20, 1), (21, 20), (10, 30)}
+    groups = defaultdict(set)
+    for r in impact.cycle_heads(spark.createDataFrame(list(links), "source long, target long")).collect():
+        groups[r.head].add(r.node)
+    assert sorted(sorted(g) for g in groups.values() if len(g) > 1) == [[1, 2, 3], [4, 5], [6, 7]]
+
+
 def test_transitive_dependents_cover_all_packages(spark, dump):
     folder, rel, dep = dump
     last = {}
