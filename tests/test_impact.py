@@ -133,6 +133,14 @@ def test_zero_exposure(spark, dump):
         assert got[key] == (">=1.0.0" if major[(*key, rank)] else "0.y.z", found)
 
 
+def test_zero_exposure_follows_numbers(spark, dump, monkeypatch):
+    """The links that all rounds go over hold no names of packages."""
+    followed = []
+    monkeypatch.setattr(impact, "steps_to", lambda goals, links: followed.append(links.dtypes) or goals.selectExpr("node", "0L AS steps"))
+    impact.zero_exposure(spark, dump[0])
+    assert followed == [[("node", "bigint"), ("next", "bigint")]]
+
+
 def test_release_reach(spark, dump):
     folder, rel, dep = dump
     last, of = {}, defaultdict(list)
