@@ -78,6 +78,25 @@ def test_blocks_and_colliding_fingerprints(monkeypatch, size):
     assert got == want
 
 
+def test_a_task_writes_each_phrase_once(monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK", 40)
+    texts = ["one two three. two three", "two three", "one two"] * 20
+    batches = [pa.RecordBatch.from_pydict({"lang": ["en", "fr", "en"] * 20, "text": texts}) for _ in range(3)]
+    every = lambda prints: np.ones(len(prints), bool)
+    count = lambda: [tuple(row.values()) for part in phrases.task_counts(iter(batches), 3, every) for row in part.to_pylist()]
+    rows = count()
+    en = {b"": 420, b"one": 120, b"two": 180, b"three": 120, b"one two": 120, b"two three": 120, b"one two three": 60}
+    fr = {b"": 120, b"two": 60, b"three": 60, b"two three": 60}
+    want = {(lang, phrase, len(phrase.split())): n for lang, of in (("en", en), ("fr", fr)) for phrase, n in of.items()}
+    assert len(rows) == len(want) and {row[:3]: row[3] for row in rows} == want
+
+    monkeypatch.setattr(phrases, "HELD", 5)  # a task that may hold few phrases writes some again, and loses none
+    parts, total = count(), Counter()
+    for *key, n in parts:
+        total[tuple(key)] += n
+    assert len(parts) > len(want) and total == want
+
+
 def test_memory_of_hashing_is_bounded():
     """Twelve million bytes of made-up text: hashing holds a part of them at a time."""
     batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 12, "text": ["some words of a text.\n" * 45_000] * 12})

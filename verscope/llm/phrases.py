@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -30,6 +32,10 @@ LONGEST = 5
 TOP = 2000
 #: Bytes of text that are hashed together, about. A task holds some 25 times as much while it does so.
 BLOCK = 4 << 20
+#: Different phrases whose counts a task holds before it writes them: some 100 MB.
+HELD = 500_000
+#: The bits of a fingerprint that are counted. More would fill shuffles; the last pass tells apart what shares them.
+COUNTED = np.uint64(0xFFFFFFFFFF000000)
 #: Bits of the table of frequent fingerprints, as a power of two: 64 MB at the most.
 MOST_BITS = 29
 
@@ -112,7 +118,7 @@ def frequent_runs(docs: DataFrame, lengths: range, least: int, inner: int = 0, k
                 found, whole = block.runs(length)
                 for skip in range(length - inner + 1 if known else 0):
                     whole = whole & fits[skip:skip + len(found)]
-                values, counts = np.unique(found[whole], return_counts=True)
+                values, counts = np.unique(found[whole] & COUNTED, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["fingerprint", "n"])
 
     counts = docs.mapInArrow(count, "fingerprint long, n long")
@@ -143,17 +149,32 @@ def phrases_of(block: Block, longest: int, known: Callable) -> Counter:
     return found
 
 
+def task_counts(batches: Iterator[pa.RecordBatch], longest: int, known: Callable) -> Iterator[pa.RecordBatch]:
+    """What one task finds of each phrase, added up over all its blocks: a phrase is written once, not once a block.
+
+    Only a task that holds very many different phrases writes what it has before it goes on.
+    """
+    kinds = {"lang": pa.string(), "phrase": pa.binary(), "size": pa.int32(), "n": pa.int64()}
+
+    def written(found: Counter) -> Iterator[pa.RecordBatch]:
+        rows = ((*key, n) for key, n in found.items())
+        while part := list(islice(rows, 1 << 16)):
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*part), kinds.values())], [*kinds])
+
+    found: Counter = Counter()
+    for language, block in blocks(batches):
+        for (phrase, length), n in phrases_of(block, longest, known).items():
+            found[language, phrase, length] += n
+        found[language, b"", 0] += len(block.ids)
+        if len(found) >= HELD:
+            yield from written(found)
+            found = Counter()
+    yield from written(found)
+
+
 def phrase_counts(docs: DataFrame, longest: int, known: Callable) -> DataFrame:
     """lang, phrase, its number of words and n, for runs that may be frequent; an empty phrase counts all words."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = pa.string(), pa.binary(), pa.int32(), pa.int64()
-        for language, block in blocks(batches):
-            found = phrases_of(block, longest, known) + Counter({(b"", 0): len(block.ids)})
-            rows = [(language, phrase, length, n) for (phrase, length), n in found.items()]
-            columns = zip(*rows) if rows else [()] * len(kinds)
-            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, kinds)], ["lang", "phrase", "size", "n"])
-
-    rows = docs.mapInArrow(read, "lang string, phrase binary, size int, n long")
+    rows = docs.mapInArrow(partial(task_counts, longest=longest, known=known), "lang string, phrase binary, size int, n long")
     return rows.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("n").alias("n"))
 
 
