@@ -82,3 +82,15 @@ def test_outdated_dependencies_match_brute_force(spark, data_dir):
                     cell[1] += earlier and not any(holds(span, version) for span in spans)
     got = {(r.ecosystem, r.instant, r.phase): [r.dependencies, r.outdated] for r in edges.outdated_dependencies(spark, folder).collect()}
     assert got == dict(want) and any(outdated for _, outdated in got.values())
+
+
+def test_no_task_sorts_all_edges_of_a_popular_target(spark, data_dir):
+    """Known packages and releases are hashed, and edges stream past them."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with tables too large to broadcast
+    try:
+        plan = tables.converted_edges(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
